@@ -18,6 +18,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; a fresh
+        # folder of its own is enough.
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="tickframe-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir (shared storage) or call "
@@ -41,3 +48,38 @@ def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    The package is zipped in memory, written below the shared checkpoint
+    folder through the Hadoop file system (so any shared store works) and
+    registered with `addPyFile`.
+    """
+    import io
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = os.path.join(run_dir(spark, "package"), "tickframe.zip")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
