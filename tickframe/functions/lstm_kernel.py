@@ -189,7 +189,10 @@ def sgd_epochs(
             h = np.zeros((B, H))
             c = np.zeros((B, H))
             tape = []
-            for t in steps:
+            hps = np.empty((len(steps), B, H))
+            dps = np.empty((len(steps), B, 4 * H))
+            for k, t in enumerate(steps):
+                hps[k] = h
                 a = np.einsum("bgh,bh->bg", Wh, h) + wx * xm[:, t:t + 1] + bias
                 th = np.tanh(a * scale)
                 act = th * mult + offset
@@ -201,8 +204,7 @@ def sgd_epochs(
             pred = np.einsum("bh,bh->b", wy, h) + by
             err = np.where(live, pred - y[:, m], 0.0)
             train_loss[e] += 0.5 * err * err
-            grad[:] = 0.0
-            gwy += err[:, None] * h
+            gwy[:] = err[:, None] * h
             grad[:, ny] = err
             dh = err[:, None] * wy
             dc = np.zeros((B, H))
@@ -213,11 +215,12 @@ def sgd_epochs(
                 dpre = np.concatenate(
                     (dcc * c_prev, dcc * act[:, 2 * H:3 * H], dcc * act[:, H:2 * H], dh * tc), axis=1
                 ) * dact
-                gW[:, :, :H] += dpre[:, :, None] * h_prev[:, None, :]
-                gW[:, :, H] += dpre * xm[:, steps[k]:steps[k] + 1]
-                gb += dpre
+                dps[k] = dpre
                 dh = np.einsum("bgh,bg->bh", Wh, dpre)
                 dc = dcc * act[:, :H]
+            gW[:, :, :H] = np.einsum("tbg,tbh->bgh", dps, hps)
+            gW[:, :, H] = np.einsum("tbg,tb->bg", dps, xm[:, steps].T)
+            gb[:] = dps.sum(axis=0)
             P -= rate * grad
         if x_valid is not None:
             for b in rows:
@@ -242,6 +245,8 @@ def sgd_epochs_single(
 ):
     """`sgd_epochs` for one lane, with one-dimensional arrays (fewer NumPy calls).
 
+    Only the recurrence itself runs step by step; every product the backward
+    pass needs is formed for all steps at once after the forward loop.
     Returns (params, train_loss, valid_loss) with loss arrays of shape (epochs,).
     """
     P = np.array(params, dtype=np.float64, copy=True)
@@ -257,44 +262,49 @@ def sgd_epochs_single(
     gwx = gW[:, H]
     train_loss = np.zeros(epochs)
     valid_loss = np.full(epochs, np.nan)
-    T = x.shape[1] - first if x.ndim == 2 else 0
+    n = x.shape[0] if x.ndim == 2 else 0
+    T = x.shape[1] - first if n else 0
     hs = np.zeros((T + 1, H))
     cs = np.zeros((T + 1, H))
-    acts = np.zeros((T, 4 * H))
-    dacts = np.zeros((T, 4 * H))
-    tcs = np.zeros((T, H))
+    th_all = np.zeros((T, 4 * H))
     dpres = np.zeros((T, 4 * H))
+    Wh = W[:, :H]
     for e in range(epochs):
-        for m in range(x.shape[0] if x.ndim == 2 else 0):
+        for m in range(n):
             xs = x[m, first:]
-            Wh = W[:, :H]
             pre = np.outer(xs, W[:, H]) + bias
+            h = hs[0]
+            c = cs[0]
             for t in range(T):
-                th = np.tanh((Wh @ hs[t] + pre[t]) * scale)
-                act = th * mult + offset
-                acts[t] = act
-                dacts[t] = (1.0 - th * th) * deriv
-                cs[t + 1] = act[:H] * cs[t] + act[H:2 * H] * act[2 * H:3 * H]
-                tcs[t] = np.tanh(cs[t + 1])
-                hs[t + 1] = act[3 * H:] * tcs[t]
-            err = float(wy @ hs[T] + by[0]) - y[m]
+                th = np.tanh((Wh @ h + pre[t]) * scale)
+                th_all[t] = th
+                f, i, g, o = (th * mult + offset).reshape(4, H)
+                c = f * c + i * g
+                h = o * np.tanh(c)
+                cs[t + 1] = c
+                hs[t + 1] = h
+            act = th_all * mult + offset
+            dact = (1.0 - th_all * th_all) * deriv
+            tc = np.tanh(cs[1:])
+            F = act[:, :H]
+            O = act[:, 3 * H:]
+            otc = O * (1.0 - tc * tc)
+            zd = np.concatenate((cs[:-1], act[:, 2 * H:3 * H], act[:, H:2 * H], tc), axis=1) * dact
+            err = float(wy @ h + by[0]) - y[m]
             train_loss[e] += 0.5 * err * err
-            gwy[:] = err * hs[T]
-            gby[0] = err
             dh = err * wy
             dc = np.zeros(H)
             for t in range(T - 1, -1, -1):
-                act = acts[t]
-                tc = tcs[t]
-                dcc = dc + dh * act[3 * H:] * (1.0 - tc * tc)
-                dpre = np.concatenate((dcc * cs[t], dcc * act[2 * H:3 * H], dcc * act[H:2 * H], dh * tc))
-                dpre *= dacts[t]
+                dcc = dc + dh * otc[t]
+                dpre = zd[t] * np.concatenate((dcc, dcc, dcc, dh))
                 dpres[t] = dpre
                 dh = dpre @ Wh
-                dc = dcc * act[:H]
+                dc = dcc * F[t]
             gWh[:] = dpres.T @ hs[:T]
             gwx[:] = dpres.T @ xs
             gb[:] = dpres.sum(axis=0)
+            gwy[:] = err * h
+            gby[0] = err
             P -= rate * grad
         if x_valid is not None and len(x_valid) > 0:
             d = np.asarray(y_valid, dtype=np.float64) - predict(P, H, x_valid, skip_first)

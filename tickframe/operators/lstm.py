@@ -176,11 +176,17 @@ def train(
     # Group lanes of one model into buckets of bounded size.
     lanes = windows.select(*lane_cols).distinct()
     if rest:
+        # Batching lanes shares NumPy calls; spreading them keeps every core
+        # busy. Aim for about two groups per core, at most LANES_PER_GROUP
+        # lanes each.
+        total = lanes.count()
+        cores = max(1, spark.sparkContext.defaultParallelism)
+        size = int(min(LANES_PER_GROUP, max(1, -(-total // (2 * cores)))))
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(1 << 30))
         lanes = lanes.withColumn("_b", bucket)
         counts = lanes.groupBy(first).agg(F.count(F.lit(1)).alias("_nl"))
         lanes = lanes.join(counts, first).withColumn(
-            "_group", F.pmod(F.col("_b"), F.greatest(F.lit(1), F.ceil(F.col("_nl") / LANES_PER_GROUP)))
+            "_group", F.pmod(F.col("_b"), F.greatest(F.lit(1), F.ceil(F.col("_nl") / size)))
         ).select(*lane_cols, "_group")
         data = windows.join(lanes, list(lane_cols))
     else:

@@ -97,12 +97,38 @@ def daily_means(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
     Carries exact decimal means, the double means and the line count.
     """
     keys = ["symbol", "date"] if by_symbol else ["date"]
+    return means_from_sums(line_sums(lines, by_symbol), keys)
+
+
+def line_sums(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
+    """Exact per-date (and symbol) price sums, value counts and line counts.
+
+    Sums and counts add up across any split of the lines, which is what lets
+    streaming and incremental runs fold new lines into stored totals.
+    """
+    keys = ["symbol", "date"] if by_symbol else ["date"]
     exact = _exact_lines(lines, by_symbol)
+    return exact.groupBy(*keys).agg(*sum_aggregates())
+
+
+def sum_aggregates(prefix: str = ""):
+    """Aggregates that build the per-key totals from exact decimal price columns."""
     aggs = [F.count(F.lit(1)).alias("lines")]
     for p in PRICES:
-        aggs += [F.sum(p).alias(f"{p}_sum"), F.count(p).alias(f"{p}_n")]
-    sums = exact.groupBy(*keys).agg(*aggs)
-    return means_from_sums(sums, keys)
+        aggs += [F.sum(f"{prefix}{p}").alias(f"{p}_sum"), F.count(f"{prefix}{p}").alias(f"{p}_n")]
+    return aggs
+
+
+def add_sums(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-key totals of two sum tables (stored totals plus new lines)."""
+    if stored is None:
+        return new
+    cols = ["lines", *[f"{p}_{s}" for p in PRICES for s in ("sum", "n")]]
+    both = stored.select(*keys, *cols).unionByName(new.select(*keys, *cols))
+    aggs = [F.sum("lines").alias("lines")]
+    for p in PRICES:
+        aggs += [F.sum(f"{p}_sum").cast(PRICE_DECIMAL).alias(f"{p}_sum"), F.sum(f"{p}_n").alias(f"{p}_n")]
+    return both.groupBy(*keys).agg(*aggs)
 
 
 def means_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -219,8 +245,11 @@ __all__ = [
     "bars_current",
     "daily_means",
     "daily_series",
+    "add_sums",
     "incomplete_dates",
+    "line_sums",
     "means_from_sums",
+    "sum_aggregates",
     "price_quarantine",
     "published",
     "quote_date_map",
