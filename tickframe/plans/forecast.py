@@ -38,10 +38,22 @@ def stored_models(spark: SparkSession, data_dir: str) -> dict:
     return M.collect_models(read_forecast_models(spark, table_path(data_dir, "forecast_models")))
 
 
+def series_windows(series: DataFrame, by_symbol: bool, lengths, test_size=0.2) -> DataFrame:
+    """Windows (horizon 1) of every length in `lengths` cut from a daily series."""
+    keys = _keys(by_symbol)
+    p = S.series_positions(series.select(*keys, "date", "close"), keys)
+    base = S.chrono_split(S.scaled_close(p, keys), keys, test_size).persist()
+    return _windows(base, keys, lengths)
+
+
 def windows_for(spark: SparkSession, data_dir: str, by_symbol: bool, lengths, test_size=0.2) -> DataFrame:
     """Windows of every length in `lengths` (horizon 1), tagged with `window`."""
     keys = _keys(by_symbol)
     base = scaled_split(spark, data_dir, by_symbol, test_size).persist()
+    return _windows(base, keys, lengths)
+
+
+def _windows(base: DataFrame, keys, lengths) -> DataFrame:
     out = None
     for length in sorted(set(int(v) for v in lengths)):
         w = S.sliding_windows(base, keys, length, HORIZON).withColumn("window", F.lit(length))
