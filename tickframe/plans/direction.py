@@ -17,7 +17,7 @@ from tickframe.operators import knn as K
 from tickframe.operators import quotes as Q
 from tickframe.operators import series as S
 from tickframe.plans.daily import load_current_bars, series_by_symbol, series_of_all
-from tickframe.session import materialize, run_dir
+from tickframe.session import materialize, reuse, run_dir
 from tickframe.sources.tables import read_run_settings, table_path
 
 # Largest parameter table joined to every series row by broadcast.
@@ -25,8 +25,8 @@ MAX_SETTINGS = 10_000
 
 
 def labelled_split(series: DataFrame, keys=(), test_size=0.2, seed=23) -> DataFrame:
-    """Series rows with their label and hash split."""
-    return S.random_split(S.direction_labels(series, keys), keys, test_size, seed)
+    """Series rows with their label and hash split, checkpointed for reuse."""
+    return reuse(S.random_split(S.direction_labels(series, keys), keys, test_size, seed))
 
 
 def neighbors(d: DataFrame, keys=(), k=7, method: str = "exact") -> DataFrame:

@@ -22,7 +22,7 @@ from tickframe.operators import lstm as M
 from tickframe.operators import metrics as E
 from tickframe.operators import series as S
 from tickframe.plans.daily import positioned, scaled_split
-from tickframe.session import materialize, run_dir
+from tickframe.session import materialize, reuse, run_dir
 from tickframe.sources.tables import read_forecast_models, read_run_settings, table_path
 
 HIDDEN, WINDOW, HORIZON, EPOCHS, RATE, SEED = 15, 10, 1, 400, 0.1, 0
@@ -42,14 +42,14 @@ def series_windows(series: DataFrame, by_symbol: bool, lengths, test_size=0.2) -
     """Windows (horizon 1) of every length in `lengths` cut from a daily series."""
     keys = _keys(by_symbol)
     p = S.series_positions(series.select(*keys, "date", "close"), keys)
-    base = S.chrono_split(S.scaled_close(p, keys), keys, test_size).persist()
+    base = reuse(S.chrono_split(S.scaled_close(p, keys), keys, test_size))
     return _windows(base, keys, lengths)
 
 
 def windows_for(spark: SparkSession, data_dir: str, by_symbol: bool, lengths, test_size=0.2) -> DataFrame:
     """Windows of every length in `lengths` (horizon 1), tagged with `window`."""
     keys = _keys(by_symbol)
-    base = scaled_split(spark, data_dir, by_symbol, test_size).persist()
+    base = reuse(scaled_split(spark, data_dir, by_symbol, test_size))
     return _windows(base, keys, lengths)
 
 
@@ -302,7 +302,7 @@ def lstm_setting_sweep(spark: SparkSession, data_dir: str, out_dir=None) -> Data
     start = {int(s.setting_id): (int(s.hidden), int(s.window), True, None, int(s.init_seed)) for s in settings}
     epochs = {int(s.setting_id): int(s.epochs) for s in settings}
     rates = {int(s.setting_id): float(s.learning_rate) for s in settings}
-    windows = windows.persist()
+    windows = reuse(windows)
     trained = M.train(windows, [], ["setting_id"], start, epochs, rates)
     trained = materialize(trained, os.path.join(run_dir(spark, "lstm_setting_sweep", out_dir), "trained"))
     models = {

@@ -83,3 +83,14 @@ def ship_package(spark: SparkSession) -> None:
     out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table that several branches of a job read.
+
+    The rows go to the shared checkpoint folder, so each branch reads them
+    instead of recomputing them from the raw input, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
