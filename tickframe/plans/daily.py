@@ -221,3 +221,71 @@ def close_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_windows_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of 10 scaled closes and the next one per symbol and split."""
     return S.sliding_windows(scaled_split(spark, data_dir, True), ["symbol"], 10, 1)
+
+
+# Reference SQL (DuckDB) for the queries above whose results SQL states
+# without decimal means; tables are views named like the tables.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_PRICE_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _sql_date(col: str) -> str:
+    t = f"trim({col}, {_WS})"
+    y, m, d = (f"split_part({t}, '-', {i})" for i in (1, 2, 3))
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN TRY_CAST({y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE) END"
+    )
+
+
+def _sql_price_valid(col: str) -> str:
+    return f"regexp_full_match(trim({col}, {_WS}), {_PRICE_RE})"
+
+
+def _sql_price_invalid(col: str) -> str:
+    t = f"trim({col}, {_WS})"
+    return f"({t} IS NOT NULL AND {t} <> '' AND lower({t}) <> 'nan' AND NOT {_sql_price_valid(col)})"
+
+
+QUOTE_SCAN_SQL = "SELECT date, open, high, low, close, volume, name FROM quote_lines"
+
+TYPED_QUOTES_SQL = (
+    f"SELECT CASE WHEN upper(trim(name, {_WS})) <> '' THEN upper(trim(name, {_WS})) END AS symbol, "
+    f"{_sql_date('date')} AS date, "
+    + ", ".join(
+        f"CASE WHEN {_sql_price_valid(p)} THEN TRY_CAST(trim({p}, {_WS}) AS DOUBLE) END AS {p}"
+        for p in ("open", "high", "low", "close")
+    )
+    + " FROM quote_lines"
+)
+
+PRICE_TEXT_QUARANTINE_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS \"column\", {p} AS text, date, name, source, timezone('UTC', received_at) AS received_at "
+    f"FROM quote_lines WHERE {_sql_price_invalid(p)}"
+    for p in ("open", "high", "low", "close")
+)
+
+QUOTE_DATE_PARSE_SQL = (
+    f"SELECT date_text, parsed IS NOT NULL AS valid, parsed AS date FROM "
+    f"(SELECT DISTINCT date AS date_text, {_sql_date('date')} AS parsed FROM quote_lines WHERE date IS NOT NULL)"
+)
+
+# Dates of the daily series: a valid date whose four prices each have a valid value.
+_SERIES_DATES_SQL = (
+    f"SELECT d FROM (SELECT {_sql_date('date')} AS d, "
+    + ", ".join(f"CASE WHEN {_sql_price_valid(p)} THEN 1 END AS v_{p}" for p in ("open", "high", "low", "close"))
+    + " FROM quote_lines) WHERE d IS NOT NULL GROUP BY d "
+    "HAVING count(v_open) > 0 AND count(v_high) > 0 AND count(v_low) > 0 AND count(v_close) > 0"
+)
+
+RANDOM_SPLIT_SQL = (
+    "SELECT d AS date, CASE WHEN rn <= ceil(CAST(0.2 AS DOUBLE) * n) THEN 'test' ELSE 'train' END AS split FROM "
+    "(SELECT d, row_number() OVER (ORDER BY md5('23:' || strftime(d, '%Y-%m-%d')), d) AS rn, count(*) OVER () AS n "
+    f"FROM ({_SERIES_DATES_SQL}))"
+)
+
+CHRONO_SPLIT_SQL = (
+    "SELECT d AS date, pos, CASE WHEN pos >= n - ceil(CAST(0.2 AS DOUBLE) * n) THEN 'test' ELSE 'train' END AS split "
+    "FROM (SELECT d, row_number() OVER (ORDER BY d) - 1 AS pos, count(*) OVER () AS n "
+    f"FROM ({_SERIES_DATES_SQL}))"
+)
