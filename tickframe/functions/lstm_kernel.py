@@ -193,7 +193,7 @@ def sgd_epochs(
             dps = np.empty((len(steps), B, 4 * H))
             for k, t in enumerate(steps):
                 hps[k] = h
-                a = np.einsum("bgh,bh->bg", Wh, h) + wx * xm[:, t:t + 1] + bias
+                a = np.matmul(Wh, h[:, :, None])[:, :, 0] + wx * xm[:, t:t + 1] + bias
                 th = np.tanh(a * scale)
                 act = th * mult + offset
                 c_new = act[:, :H] * c + act[:, H:2 * H] * act[:, 2 * H:3 * H]
@@ -201,7 +201,7 @@ def sgd_epochs(
                 tape.append((h, c, act, (1.0 - th * th) * deriv, tc))
                 c = c_new
                 h = act[:, 3 * H:] * tc
-            pred = np.einsum("bh,bh->b", wy, h) + by
+            pred = (wy * h).sum(axis=1) + by
             err = np.where(live, pred - y[:, m], 0.0)
             train_loss[e] += 0.5 * err * err
             gwy[:] = err[:, None] * h
@@ -216,9 +216,9 @@ def sgd_epochs(
                     (dcc * c_prev, dcc * act[:, 2 * H:3 * H], dcc * act[:, H:2 * H], dh * tc), axis=1
                 ) * dact
                 dps[k] = dpre
-                dh = np.einsum("bgh,bg->bh", Wh, dpre)
+                dh = np.matmul(dpre[:, None, :], Wh)[:, 0, :]
                 dc = dcc * act[:, :H]
-            gW[:, :, :H] = np.einsum("tbg,tbh->bgh", dps, hps)
+            gW[:, :, :H] = np.matmul(dps.transpose(1, 2, 0), hps.transpose(1, 0, 2))
             gW[:, :, H] = np.einsum("tbg,tb->bg", dps, xm[:, steps].T)
             gb[:] = dps.sum(axis=0)
             P -= rate * grad

@@ -64,36 +64,48 @@ def _stack(xs) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in xs]) if len(xs) else np.zeros((0, 0))
 
 
+def _by_length(models: dict) -> dict:
+    out: dict = {}
+    for mid, m in sorted(models.items()):
+        out.setdefault(m[1], []).append((mid, m))
+    return out
+
+
 def score(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> DataFrame:
     """Predictions of every model for every window of its length.
 
-    `windows` holds keys, split, pos, x, y and `window` (its length). Returns
-    model_id, keys, split, pos, y, prediction.
+    `windows` holds keys, split, pos, x, y and `window` (its length). Each
+    window crosses to Python once; every model of its length scores it there.
+    Returns model_id, keys, split, pos, y, prediction.
     """
     spark = windows.sparkSession
     ship_package(spark)
-    bmodels = spark.sparkContext.broadcast(models)
-    joined = windows.join(F.broadcast(model_keys(spark, models)), "window")
-    cols = ["model_id", *keys, "split", "pos", "x", "y"]
+    bmodels = spark.sparkContext.broadcast(_by_length(models))
+    cols = [*keys, "split", "pos", "x", "y", "window"]
     key_fields = [windows.schema[k] for k in keys]
     schema = T.StructType(
         [T.StructField("model_id", T.LongType()), *key_fields,
          T.StructField("split", T.StringType()), T.StructField("pos", T.LongType()),
          T.StructField("y", T.DoubleType()), T.StructField("prediction", T.DoubleType())]
     )
+    names = [f.name for f in schema.fields]
 
     def run(batches):
-        ms = bmodels.value
+        by_len = bmodels.value
         for pdf in batches:
             out = []
-            for mid, part in pdf.groupby("model_id", sort=False):
-                hidden, _, skip, params = ms[int(mid)]
-                pred = K.predict(params, hidden, _stack(list(part["x"])), skip)
-                out.append(part.drop(columns=["x"]).assign(prediction=pred))
+            for length, part in pdf.groupby("window", sort=False):
+                ms = by_len.get(int(length), [])
+                if not ms:
+                    continue
+                x = _stack(list(part["x"]))
+                base = part.drop(columns=["x", "window"])
+                for mid, (hidden, _, skip, params) in ms:
+                    out.append(base.assign(model_id=mid, prediction=K.predict(params, hidden, x, skip)))
             if out:
-                yield pd.concat(out)[[f.name for f in schema.fields]]
+                yield pd.concat(out)[names]
 
-    return joined.select(*cols).mapInPandas(run, schema)
+    return windows.select(*cols).mapInPandas(run, schema)
 
 
 def gradient(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> DataFrame:
@@ -105,28 +117,32 @@ def gradient(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> Data
     """
     spark = windows.sparkSession
     ship_package(spark)
-    bmodels = spark.sparkContext.broadcast(models)
-    joined = windows.join(F.broadcast(model_keys(spark, models)), "window")
+    bmodels = spark.sparkContext.broadcast(_by_length(models))
     key_fields = [windows.schema[k] for k in keys]
     schema = T.StructType(
         [T.StructField("model_id", T.LongType()), *key_fields,
          T.StructField("grad", T.ArrayType(T.DoubleType()))]
     )
     group_cols = ["model_id", *keys]
+    names = [f.name for f in schema.fields]
 
     def run(batches):
-        ms = bmodels.value
+        by_len = bmodels.value
         for pdf in batches:
             rows = []
-            for gkey, part in pdf.groupby(group_cols, sort=False):
+            for gkey, part in pdf.groupby([*keys, "window"], sort=False):
                 gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                hidden, _, skip, params = ms[int(gkey[0])]
-                _, g = K.loss_and_gradient(params, hidden, _stack(list(part["x"])), part["y"].to_numpy(), skip)
-                rows.append((*gkey, g.tolist()))
+                ms = by_len.get(int(gkey[-1]), [])
+                if not ms:
+                    continue
+                x, y = _stack(list(part["x"])), part["y"].to_numpy(dtype=np.float64)
+                for mid, (hidden, _, skip, params) in ms:
+                    _, g = K.loss_and_gradient(params, hidden, x, y, skip)
+                    rows.append((mid, *gkey[:-1], g.tolist()))
             if rows:
-                yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+                yield pd.DataFrame(rows, columns=names)
 
-    partial = joined.select(*group_cols, "x", "y").mapInPandas(run, schema)
+    partial = windows.select(*keys, "window", "x", "y").mapInPandas(run, schema)
     return (
         partial.select(*group_cols, F.posexplode("grad").alias("param", "g"))
         .groupBy(*group_cols, "param")
@@ -176,12 +192,13 @@ def train(
     # Group lanes of one model into buckets of bounded size.
     lanes = windows.select(*lane_cols).distinct()
     if rest:
-        # Batching lanes shares NumPy calls; spreading them keeps every core
-        # busy. Aim for about two groups per core, at most LANES_PER_GROUP
-        # lanes each.
+        # Batching lanes shares NumPy calls (a lane-window costs about a
+        # quarter as much in a batch of 30 as alone); spreading them keeps
+        # every core busy. Aim for about one group per core, at most
+        # LANES_PER_GROUP lanes each.
         total = lanes.count()
         cores = max(1, spark.sparkContext.defaultParallelism)
-        size = int(min(LANES_PER_GROUP, max(1, -(-total // (2 * cores)))))
+        size = int(min(LANES_PER_GROUP, max(1, -(-total // cores))))
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(1 << 30))
         lanes = lanes.withColumn("_b", bucket)
         counts = lanes.groupBy(first).agg(F.count(F.lit(1)).alias("_nl"))

@@ -96,7 +96,7 @@ def daily_series(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lines = load_lines(spark, data_dir)
     base = run_dir(spark, "daily_series", out_dir)
     materialize(Q.price_quarantine(lines), os.path.join(base, "quarantine"))
-    series = Q.published(Q.daily_series(lines)).repartitionByRange("date")
+    series = Q.published(Q.daily_series(lines)).sortWithinPartitions("date")
     return materialize(series, os.path.join(base, "series"))
 
 
