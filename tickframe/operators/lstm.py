@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,25 +189,30 @@ def train(
     bstart = spark.sparkContext.broadcast(start)
     first = lane_cols[0]
     rest = [c for c in lane_cols[1:]]
-    # Group lanes of one model into buckets of bounded size.
-    lanes = windows.select(*lane_cols).distinct()
+    # Lanes of one model are grouped by similar window counts, so a batch
+    # wastes few masked steps. Batching shares NumPy calls (a lane-window
+    # costs about a quarter as much in a batch of 30 as alone); spreading
+    # keeps every core busy: aim for about one group per core, at most
+    # LANES_PER_GROUP lanes each.
+    lanes = windows.where(F.col("split") == "train").groupBy(*lane_cols).agg(F.count(F.lit(1)).alias("_nw"))
     if rest:
-        # Batching lanes shares NumPy calls (a lane-window costs about a
-        # quarter as much in a batch of 30 as alone); spreading them keeps
-        # every core busy. Aim for about one group per core, at most
-        # LANES_PER_GROUP lanes each.
         total = lanes.count()
         cores = max(1, spark.sparkContext.defaultParallelism)
         size = int(min(LANES_PER_GROUP, max(1, -(-total // cores))))
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(1 << 30))
-        lanes = lanes.withColumn("_b", bucket)
-        counts = lanes.groupBy(first).agg(F.count(F.lit(1)).alias("_nl"))
-        lanes = lanes.join(counts, first).withColumn(
-            "_group", F.pmod(F.col("_b"), F.greatest(F.lit(1), F.ceil(F.col("_nl") / size)))
-        ).select(*lane_cols, "_group")
-        data = windows.join(lanes, list(lane_cols))
+        by_work = Window.partitionBy(first).orderBy(F.col("_nw").desc(), *[F.col(c) for c in rest])
+        lanes = lanes.withColumn("_group", F.floor((F.row_number().over(by_work) - 1) / size).cast("long"))
     else:
-        data = windows.withColumn("_group", F.lit(0))
+        lanes = lanes.withColumn("_group", F.lit(0).cast("long"))
+    # Each group gets a dense id and a task of its own: an identity
+    # partitioner places group g in partition g, so no two groups share a
+    # task however few rows they have.
+    groups = sorted((r[0], r[1]) for r in lanes.select(first, "_group").distinct().collect())
+    gid_schema = T.StructType([windows.schema[first], T.StructField("_group", T.LongType()),
+                               T.StructField("_gid", T.IntegerType())])
+    gids = spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(groups)], gid_schema)
+    lanes = lanes.join(F.broadcast(gids), [first, "_group"]).select(*lane_cols, "_gid")
+    data = windows.join(lanes, list(lane_cols)).select(*lane_cols, "split", "pos", "x", "y", "_gid")
+    n_groups = max(1, len(groups))
     fields = [windows.schema[c] for c in lane_cols]
     schema = T.StructType(
         [*fields,
@@ -272,7 +277,21 @@ def train(
             out.append((*lk, hidden, window, skip, Ps[b].tolist(), TL[:, b].tolist(), vl))
         return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    return data.groupBy(first, "_group").applyInPandas(run, schema)
+    cols = data.columns
+    names = [f.name for f in schema.fields]
+
+    def run_partition(items):
+        rows = [r for _, r in items]
+        if not rows:
+            return
+        pdf = pd.DataFrame([tuple(r) for r in rows], columns=cols)
+        for _, part in pdf.groupby("_gid", sort=True):
+            out = run(part.drop(columns=["_gid"]))
+            for rec in out[names].itertuples(index=False, name=None):
+                yield rec
+
+    placed = data.rdd.map(lambda r: (r["_gid"], r)).partitionBy(n_groups, lambda g: int(g))
+    return spark.createDataFrame(placed.mapPartitions(run_partition), schema)
 
 
 def loss_rows(trained: DataFrame, lane_cols: Sequence[str]) -> DataFrame:
