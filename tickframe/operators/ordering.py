@@ -1,11 +1,17 @@
-"""Dense ordering within keys without moving a whole key to one task.
-
-A `row_number()` over a window partitioned only by the series key sends every
-row of that key through one task; with no key at all, the whole table. Here
-each row first gets an order-preserving bucket (a month, a hash prefix, a
-coarse value band). Rows are numbered inside their (key, bucket), the small
-table of bucket sizes is prefix-summed per key, and the two are added. Only the
-count table, at most one row per key and bucket, is ever ordered as a whole.
+"""Dense ordering within keys without moving a whole table to one task.
+
+With no key, a `row_number()` window would send every row through one task.
+There each row first gets an order-preserving bucket (a month, a hash prefix,
+a coarse value band); rows are numbered inside their bucket, the small table
+of bucket sizes is prefix-summed, and the two are added. Only the count table,
+one row per bucket, is ever ordered as a whole.
+
+With keys, the rows of one key are a daily series: one row per trading day at
+most, whatever the volume of landed lines behind it. Windows partitioned by
+the keys are then bounded by the calendar, and every step (positions, running
+counts, per-key statistics) reuses the one hash partitioning by key instead of
+adding a shuffle and a join of its own. Pass `bucketed=True` to force the
+bucketed path for keyed rows that are not bounded that way.
 """
 
 from __future__ import annotations
@@ -27,6 +33,11 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
+def per_key(agg, keys: Sequence[str]):
+    """`agg` over all rows of the key, as a window (keys) for keyed series."""
+    return agg.over(Window.partitionBy(*keys))
+
+
 def ordered_index(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,13 +45,20 @@ def ordered_index(
     order: Sequence[Column],
     out: str = "pos",
     total: str | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Add `out`, the 0-based rank of each row within `keys` by `order`.
 
-    `bucket` must be non-decreasing in `order` (equal order values share a
-    bucket), so ranks are bucket offsets plus ranks within the bucket. With
-    `total`, the per-key row count is added under that name.
+    Without keys (or with `bucketed`), `bucket` must be non-decreasing in
+    `order` (equal order values share a bucket), and ranks are bucket offsets
+    plus ranks within the bucket. With `total`, the per-key row count is
+    added under that name.
     """
+    if keys and not bucketed:
+        d = df.withColumn(out, (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1).cast("long"))
+        if total:
+            d = d.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        return d
     b, n, off, rn = "_ord_bucket", "_ord_n", "_ord_off", "_ord_rn"
     d = df.withColumn(b, bucket)
     counts = d.groupBy(*keys, b).agg(F.count(F.lit(1)).alias(n))
@@ -64,12 +82,16 @@ def running_count(
     order: Sequence[Column],
     flag: str,
     out: str,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Add `out`, the number of rows with `flag` = 1 strictly before each row.
 
     Rows are ordered within `keys` by `order`; `bucket` must be
     non-decreasing in that order.
     """
+    if keys and not bucketed:
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(F.col(flag)).over(before), F.lit(0)).cast("long"))
     b, n, off, rc = "_rc_bucket", "_rc_n", "_rc_off", "_rc_run"
     d = df.withColumn(b, bucket)
     counts = d.groupBy(*keys, b).agg(F.sum(F.col(flag)).alias(n))

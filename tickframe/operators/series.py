@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.ordering import attach, month_bucket, ordered_index
+from tickframe.operators.ordering import attach, month_bucket, ordered_index, per_key
 from tickframe.operators.quotes import EXACT
 
 
@@ -43,6 +43,9 @@ def scaled_close(
     `fit_on` holds. A flat series, or one with no fitting rows, gets null.
     """
     src = F.col(col) if fit_on is None else F.when(fit_on, F.col(col))
+    if keys:
+        lo, hi = per_key(F.min(src), keys), per_key(F.max(src), keys)
+        return positioned.withColumn("value", F.try_divide(F.col(col) - lo, hi - lo))
     stats = positioned.groupBy(*keys).agg(F.min(src).alias("_lo"), F.max(src).alias("_hi"))
     value = F.try_divide(F.col(col) - F.col("_lo"), F.col("_hi") - F.col("_lo"))
     return attach(positioned, stats, keys).withColumn("value", value).drop("_lo", "_hi")
@@ -50,10 +53,13 @@ def scaled_close(
 
 def chrono_split(positioned: DataFrame, keys: Sequence[str] = (), test_size=0.2) -> DataFrame:
     """Add `split`: the last ceil(test_size * n) positions are 'test'."""
-    stats = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if keys:
+        with_n = positioned.withColumn("_n", per_key(F.count(F.lit(1)), keys))
+    else:
+        with_n = attach(positioned, positioned.agg(F.count(F.lit(1)).alias("_n")), keys)
     t = F.ceil(_lit(test_size).cast("double") * F.col("_n"))
     split = F.when(F.col("pos") >= F.col("_n") - t, F.lit("test")).otherwise(F.lit("train"))
-    return attach(positioned, stats, keys).withColumn("split", split).drop("_n")
+    return with_n.withColumn("split", split).drop("_n")
 
 
 def random_split(series: DataFrame, keys: Sequence[str] = (), test_size=0.2, seed=23) -> DataFrame:
