@@ -134,3 +134,27 @@ def test_new_models_learn_a_sine(spark):
     y = np.array([row[3] for row in rows if row[0] == "train"])
     rmse = np.sqrt(np.mean((y - K.predict(np.array(r.params), 4, x, True)) ** 2))
     assert rmse < np.sqrt(np.mean((y - y.mean()) ** 2))
+
+
+def test_sharded_training_with_one_shard_is_sequential_sgd(spark):
+    w, rows = windows_df(spark, n=20)
+    start = (3, 4, True, pinned(3), None)
+    r = M.train_sharded(w, start, 3, 0.05, shards=1).collect()[0]
+    x = np.array([row[2] for row in rows[:14]])
+    y = np.array([row[3] for row in rows[:14]])
+    xv = np.array([row[2] for row in rows[14:]])
+    yv = np.array([row[3] for row in rows[14:]])
+    p, tl, vl = K.sgd_epochs_single(pinned(3), 3, x, y, True, 3, 0.05, xv, yv)
+    assert np.allclose(r.params, p, atol=1e-12)
+    assert np.allclose(r.train_loss, tl, atol=1e-12) and np.allclose(r.valid_loss, vl, atol=1e-12)
+
+
+def test_sharded_training_averages_shard_models(spark):
+    w, rows = windows_df(spark, n=20)
+    start = (3, 4, True, pinned(3), None)
+    r = M.train_sharded(w, start, 1, 0.05, shards=2).collect()[0]
+    x = np.array([row[2] for row in rows[:14]])
+    y = np.array([row[3] for row in rows[:14]])
+    a, _, _ = K.sgd_epochs_single(pinned(3), 3, x[:7], y[:7], True, 1, 0.05)
+    b, _, _ = K.sgd_epochs_single(pinned(3), 3, x[7:], y[7:], True, 1, 0.05)
+    assert np.allclose(r.params, (a + b) / 2, atol=1e-12)

@@ -304,3 +304,96 @@ def loss_rows(trained: DataFrame, lane_cols: Sequence[str]) -> DataFrame:
         F.col("_l.train_loss").alias("train_loss"),
         F.col("_l.valid_loss").alias("valid_loss"),
     )
+
+
+# Fewest train windows per shard worth a task of its own.
+MIN_SHARD_WINDOWS = 64
+
+
+def train_sharded(
+    windows: DataFrame, start: tuple, epochs: int, rate: float, shards: int | None = None, lane_key=(0,)
+) -> DataFrame:
+    """Train one model data-parallel: iterative parameter mixing over shards.
+
+    The train windows are cut into contiguous position ranges, one per task
+    of a barrier stage. Every epoch each task runs the per-window
+    exact-gradient steps over its own windows, in position order, from the
+    common weights; the tasks then exchange their weights with `allGather`
+    and all continue from the window-count weighted average (McDonald, Hall
+    and Mann, 2010). With one shard this is plain sequential SGD.
+
+    `start` is (hidden, window, skip_first, params or None, seed). Returns
+    one row: hidden, window, skip_first, params, train_loss (per epoch, the
+    sum over all shards of each window's loss before its step) and
+    valid_loss (test windows, averaged weights after the epoch).
+    """
+    import json
+
+    spark = windows.sparkSession
+    ship_package(spark)
+    hidden, window, skip, params, seed = start
+    train_rows = windows.where(F.col("split") == "train")
+    n_train = train_rows.count()
+    n = shards or max(1, min(spark.sparkContext.defaultParallelism, n_train // MIN_SHARD_WINDOWS))
+    stats = train_rows.agg(F.min("pos").alias("_lo"), F.max("pos").alias("_hi"))
+    shard = F.when(
+        F.col("split") == "train",
+        F.floor((F.col("pos") - F.col("_lo")) * n / (F.col("_hi") - F.col("_lo") + 1)),
+    ).otherwise(F.pmod(F.col("pos"), F.lit(n)))
+    tagged = windows.crossJoin(F.broadcast(stats)).withColumn("_shard", shard.cast("int"))
+    p0 = (np.asarray(params, dtype=np.float64) if params is not None
+          else K.init_params(hidden, np.random.default_rng(lane_seed(seed, lane_key))))
+    bp0 = spark.sparkContext.broadcast(p0)
+
+    def run(items):
+        from pyspark import BarrierTaskContext
+
+        ctx = BarrierTaskContext.get()
+        rows = [r for _, r in items]
+        tr = sorted((r for r in rows if r["split"] == "train"), key=lambda r: r["pos"])
+        te = [r for r in rows if r["split"] == "test"]
+        x = np.array([r["x"] for r in tr], dtype=np.float64).reshape(len(tr), window)
+        y = np.array([r["y"] for r in tr], dtype=np.float64)
+        xv = np.array([r["x"] for r in te], dtype=np.float64).reshape(len(te), window)
+        yv = np.array([r["y"] for r in te], dtype=np.float64)
+        p = bp0.value.copy()
+        train_loss, valid_loss = [], []
+        pending = None
+
+        def valid_part(q):
+            if not len(yv):
+                return None
+            d = yv - K.predict(q, hidden, xv, skip)
+            return 0.5 * float(np.dot(d, d))
+
+        # Each exchange also carries the held-out loss of the previous
+        # epoch's averaged weights; one last exchange collects the final one.
+        for e in range(epochs):
+            if len(y):
+                q, tl, _ = K.sgd_epochs_single(p, hidden, x, y, skip, 1, rate)
+                msg = [len(y), float(tl[0]), q.tolist(), pending]
+            else:
+                msg = [0, 0.0, None, pending]
+            got = [json.loads(m) for m in ctx.allGather(json.dumps(msg))]
+            if e > 0:
+                parts = [g[3] for g in got if g[3] is not None]
+                valid_loss.append(sum(parts) if parts else None)
+            weight = sum(g[0] for g in got)
+            p = sum(np.asarray(g[2]) * g[0] for g in got if g[0]) / weight
+            train_loss.append(sum(g[1] for g in got))
+            pending = valid_part(p)
+        parts = [v for v in (json.loads(m) for m in ctx.allGather(json.dumps(pending))) if v is not None]
+        valid_loss.append(sum(parts) if parts else None)
+        if ctx.partitionId() == 0:
+            yield (hidden, window, skip, p.tolist(), train_loss, valid_loss)
+
+    placed = tagged.select("split", "pos", "x", "y", "_shard").rdd.map(lambda r: (r["_shard"], r))
+    placed = placed.partitionBy(n, lambda s: int(s))
+    schema = T.StructType(
+        [T.StructField("hidden", T.IntegerType()), T.StructField("window", T.IntegerType()),
+         T.StructField("skip_first", T.BooleanType()),
+         T.StructField("params", T.ArrayType(T.DoubleType())),
+         T.StructField("train_loss", T.ArrayType(T.DoubleType())),
+         T.StructField("valid_loss", T.ArrayType(T.DoubleType()))]
+    )
+    return spark.createDataFrame(placed.barrier().mapPartitions(run), schema)

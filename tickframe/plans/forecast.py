@@ -188,6 +188,9 @@ def fit_new(spark: SparkSession, data_dir: str, by_symbol: bool, out_dir=None) -
         keys = _keys(by_symbol)
         w = windows_for(spark, data_dir, by_symbol, [WINDOW]).withColumn("model_id", F.lit(0).cast("long"))
         start = {0: (HIDDEN, WINDOW, True, None, SEED)}
+        # The exact per-window schedule, one lane per series. For one long
+        # series, M.train_sharded spreads the windows over the cluster
+        # instead, averaging shard models every epoch.
         trained = M.train(w, keys, ["model_id", *keys], start, EPOCHS, RATE)
         path = os.path.join(run_dir(spark, "lstm_fit", out_dir), "trained")
         return materialize(trained, path)
