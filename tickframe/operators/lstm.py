@@ -60,6 +60,12 @@ def model_keys(spark, models: dict) -> DataFrame:
     return spark.createDataFrame(data, "model_id long, window int")
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before NumPy-heavy work on few partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _stack(xs) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in xs]) if len(xs) else np.zeros((0, 0))
 
@@ -91,21 +97,29 @@ def score(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> DataFra
     names = [f.name for f in schema.fields]
 
     def run(batches):
+        import pyarrow as pa
+
         by_len = bmodels.value
-        for pdf in batches:
-            out = []
-            for length, part in pdf.groupby("window", sort=False):
+        for rb in batches:
+            win = rb.column("window").to_numpy(zero_copy_only=False)
+            for length in np.unique(win):
                 ms = by_len.get(int(length), [])
                 if not ms:
                     continue
-                x = _stack(list(part["x"]))
-                base = part.drop(columns=["x", "window"])
+                sub = rb.filter(pa.array(win == length))
+                x = _matrix(sub.column("x"), sub.num_rows, int(length))
+                rest = [sub.column(c) for c in (*keys, "split", "pos", "y")]
                 for mid, (hidden, _, skip, params) in ms:
-                    out.append(base.assign(model_id=mid, prediction=K.predict(params, hidden, x, skip)))
-            if out:
-                yield pd.concat(out)[names]
+                    pred = K.predict(params, hidden, x, skip)
+                    ids = pa.array(np.full(sub.num_rows, mid, dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays([ids, *rest, pa.array(pred)], names=names)
+
+    return _spread(windows.select(*cols)).mapInArrow(run, schema)
+
 
-    return windows.select(*cols).mapInPandas(run, schema)
+def _matrix(lists, rows: int, width: int) -> np.ndarray:
+    """An Arrow list column of equal-length float lists as a (rows, width) array."""
+    return np.asarray(lists.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(rows, width)
 
 
 def gradient(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> DataFrame:
@@ -125,24 +139,42 @@ def gradient(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> Data
     )
     group_cols = ["model_id", *keys]
     names = [f.name for f in schema.fields]
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
+        import pyarrow as pa
+
         by_len = bmodels.value
-        for pdf in batches:
-            rows = []
-            for gkey, part in pdf.groupby([*keys, "window"], sort=False):
+        for rb in batches:
+            index = pd.DataFrame({c: rb.column(c).to_numpy(zero_copy_only=False) for c in (*keys, "window")})
+            out = {n: [] for n in names}
+            for gkey, idx in index.groupby([*keys, "window"], sort=False).indices.items():
                 gkey = gkey if isinstance(gkey, tuple) else (gkey,)
                 ms = by_len.get(int(gkey[-1]), [])
                 if not ms:
                     continue
-                x, y = _stack(list(part["x"])), part["y"].to_numpy(dtype=np.float64)
+                sub = rb.take(pa.array(idx))
+                x = _matrix(sub.column("x"), sub.num_rows, int(gkey[-1]))
+                y = np.asarray(sub.column("y").to_numpy(zero_copy_only=False), dtype=np.float64)
                 for mid, (hidden, _, skip, params) in ms:
                     _, g = K.loss_and_gradient(params, hidden, x, y, skip)
-                    rows.append((mid, *gkey[:-1], g.tolist()))
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
-
-    partial = windows.select(*keys, "window", "x", "y").mapInPandas(run, schema)
+                    out["model_id"].append(mid)
+                    for k, v in zip(keys, gkey[:-1]):
+                        out[k].append(v)
+                    out["grad"].append(g)
+            if out["model_id"]:
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    src = windows.select(*keys, "window", "x", "y")
+    if keys:
+        # Whole series per batch: one vectorised gradient per series and model.
+        cores = spark.sparkContext.defaultParallelism
+        src = src.repartition(max(cores, src.rdd.getNumPartitions()), *keys).sortWithinPartitions(*keys, "window")
+    else:
+        src = _spread(src)
+    partial = src.mapInArrow(run, schema)
     return (
         partial.select(*group_cols, F.posexplode("grad").alias("param", "g"))
         .groupBy(*group_cols, "param")
