@@ -292,9 +292,10 @@ def forecast_chart_data_by_symbol(spark: SparkSession, data_dir: str) -> DataFra
 
 def lstm_setting_sweep(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
     """One forecaster of the daily series per stored setting, scored per split."""
-    settings = read_run_settings(spark, table_path(data_dir, "run_settings")).collect()
-    if len(settings) > M.MAX_MODELS:
-        raise ValueError("too many settings for one sweep")
+    table = read_run_settings(spark, table_path(data_dir, "run_settings"))
+    if table.count() > M.MAX_MODELS:
+        raise ValueError(f"more than {M.MAX_MODELS} settings for one sweep")
+    settings = table.collect()
     windows = None
     for s in settings:
         base = scaled_split(spark, data_dir, False, float(s.test_size))
