@@ -91,3 +91,11 @@ def test_missing_required_column_fails(spark):
     df = lines_df(spark).drop("close")
     with pytest.raises(ValueError):
         Q.daily_series(df)
+
+
+def test_strict_typing_fails_on_bad_text(spark):
+    ok = lines_df(spark, [("2020-01-02", "10", "12", "9", "11", "A"), ("2020-01-03", "", None, "NaN", "1", "A")])
+    assert len(Q.typed_quotes(ok, strict=True).collect()) == 2
+    for row in (("2020-01-02", "abc", "12", "9", "11", "A"), ("2020-02-30", "10", "12", "9", "11", "A")):
+        with pytest.raises(Exception):
+            Q.typed_quotes(lines_df(spark, [row]), strict=True).collect()

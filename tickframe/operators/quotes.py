@@ -36,17 +36,29 @@ SERIES_COLUMNS = ("date", "open", "high", "low", "close", "close_open", "high_lo
 EXACT = {p: f"{p}_exact" for p in (*PRICES, "close_open", "high_low")}
 
 
-def typed_quotes(lines: DataFrame) -> DataFrame:
+def typed_quotes(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One typed quote per landed line: symbol, date and four double prices.
 
-    Invalid or missing texts become null; no line is dropped.
+    Invalid or missing texts become null; no line is dropped. With `strict`,
+    an invalid price text or a non-null date text that is not a real day
+    fails the job instead.
     """
     require_columns(lines, REQUIRED_QUOTE_FIELDS, "quote lines")
     name = F.col("name") if "name" in lines.columns else F.lit(None).cast("string")
+    date = parse_quote_date("date")
+    prices = [parse_price_double(p) for p in PRICES]
+    if strict:
+        date = F.when(F.col("date").isNotNull() & date.isNull(),
+                      F.raise_error(F.concat(F.lit("invalid date text: "), F.col("date")))).otherwise(date)
+        prices = [
+            F.when(price_status(p) == "invalid",
+                   F.raise_error(F.concat(F.lit(f"invalid {p} text: "), F.col(p)))).otherwise(v)
+            for p, v in zip(PRICES, prices)
+        ]
     return lines.select(
         normalise_symbol(name).alias("symbol"),
-        parse_quote_date("date").alias("date"),
-        *[parse_price_double(p).alias(p) for p in PRICES],
+        date.cast("date").alias("date"),
+        *[v.cast("double").alias(p) for p, v in zip(PRICES, prices)],
     )
 
 
