@@ -224,13 +224,18 @@ def train(
     # Lanes of one model are grouped by similar window counts, so a batch
     # wastes few masked steps. Batching shares NumPy calls (a lane-window
     # costs about a quarter as much in a batch of 30 as alone); spreading
-    # keeps every core busy: aim for about one group per core, at most
-    # LANES_PER_GROUP lanes each.
+    # keeps every core busy: aim for one round of groups over the cores, at
+    # most LANES_PER_GROUP lanes each.
     lanes = windows.where(F.col("split") == "train").groupBy(*lane_cols).agg(F.count(F.lit(1)).alias("_nw"))
     if rest:
-        total = lanes.count()
+        # Lanes never share a group across models, so pick the smallest group
+        # size whose groups over all models fit in one round of tasks.
+        per_model = [r[1] for r in lanes.groupBy(first).count().collect()]
         cores = max(1, spark.sparkContext.defaultParallelism)
-        size = int(min(LANES_PER_GROUP, max(1, -(-total // cores))))
+        size = next(
+            (z for z in range(1, LANES_PER_GROUP + 1) if sum(-(-m // z) for m in per_model) <= cores),
+            LANES_PER_GROUP,
+        )
         by_work = Window.partitionBy(first).orderBy(F.col("_nw").desc(), *[F.col(c) for c in rest])
         lanes = lanes.withColumn("_group", F.floor((F.row_number().over(by_work) - 1) / size).cast("long"))
     else:
