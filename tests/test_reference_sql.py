@@ -15,6 +15,7 @@ CASES = {
     "quote_date_parse": (daily.quote_date_parse, daily.QUOTE_DATE_PARSE_SQL),
     "random_split": (daily.random_split, daily.RANDOM_SPLIT_SQL),
     "chrono_split": (daily.chrono_split, daily.CHRONO_SPLIT_SQL),
+    "bars_current": (daily.bars_current, daily.BARS_CURRENT_SQL),
 }
 
 
@@ -31,7 +32,8 @@ def test_query_equals_reference_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW quote_lines AS SELECT * FROM '{path}/quote_lines.parquet'")
+    for table in ("quote_lines", "daily_bars"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}/{table}.parquet'")
     want = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((_norm(tuple(r)) for r in job(spark, path).collect()), key=repr)
     assert len(got) == len(want)

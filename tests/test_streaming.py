@@ -102,3 +102,39 @@ def test_versioned_table_commit_is_idempotent(spark, tmp_path):
     assert t.read().count() == 3 and t.versions() == [5]
     with pytest.raises(Exception):
         spark.read.parquet(str(tmp_path / "t" / "missing")).count()
+
+
+def test_bars_stream_keeps_highest_revision_across_restarts(spark, tmp_path):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tickframe.streaming.bars import bars_current_stream
+
+    landing = str(tmp_path / "bars")
+    os.makedirs(landing)
+    fields = [("symbol", pa.string()), ("date", pa.date32()), ("open", pa.float64()), ("high", pa.float64()),
+              ("low", pa.float64()), ("close", pa.float64()), ("volume", pa.int64()), ("revision", pa.int32()),
+              ("published_at", pa.timestamp("us", tz="UTC"))]
+    schema = pa.schema([pa.field(n, t) for n, t in fields])
+    d = datetime.date(2021, 3, 1)
+    ts = lambda day: datetime.datetime(2021, 3, day, tzinfo=datetime.timezone.utc)
+
+    def land(name, rows):
+        pq.write_table(pa.table({n: [r[i] for r in rows] for i, (n, _) in enumerate(fields)}, schema=schema),
+                       os.path.join(landing, name))
+
+    # Invented bars: revision 1 first, then a late copy of revision 0 and a new date.
+    land("a.parquet", [("AAA", d, 1.0, 2.0, 0.5, 1.5, 10, 1, ts(3))])
+    target, ck = str(tmp_path / "current"), str(tmp_path / "ck")
+    source = lambda: SQ.landing_stream(spark, landing, "*.parquet")
+    bars_current_stream(spark, source(), target, ck).awaitTermination()
+    land("b.parquet", [("AAA", d, 1.0, 9.0, 0.5, 9.5, 10, 0, ts(9)),
+                       ("AAA", d + datetime.timedelta(days=1), 2.0, 3.0, 1.0, float("nan"), 5, 0, ts(9))])
+    bars_current_stream(spark, source(), target, ck).awaitTermination()
+    bars_current_stream(spark, source(), target, ck).awaitTermination()
+    rows = {r.date: r for r in VersionedTable(spark, target).read().collect()}
+    assert rows[d].revision == 1 and rows[d].close == 1.5
+    assert rows[d + datetime.timedelta(days=1)].close is None
+    assert len(rows) == 2

@@ -289,3 +289,10 @@ CHRONO_SPLIT_SQL = (
     "FROM (SELECT d, row_number() OVER (ORDER BY d) - 1 AS pos, count(*) OVER () AS n "
     f"FROM ({_SERIES_DATES_SQL}))"
 )
+
+BARS_CURRENT_SQL = (
+    "SELECT symbol, date, "
+    + ", ".join(f"CASE WHEN isnan({p}) THEN NULL ELSE {p} END AS {p}" for p in ("open", "high", "low", "close"))
+    + ", volume, revision, timezone('UTC', published_at) AS published_at FROM daily_bars "
+    "QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY revision DESC) = 1"
+)
