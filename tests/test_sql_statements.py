@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run in DuckDB over the same tables."""
+"""Queries compared with the DuckDB SQL that states their results, over the same tables."""
 
 import math
 import os
@@ -25,7 +25,7 @@ def _norm(row):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_equals_reference_sql(spark, data_root, name, folder):
+def test_query_equals_its_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         path = os.path.join(data_root, "..", folder)

@@ -223,7 +223,7 @@ def close_windows_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sliding_windows(scaled_split(spark, data_dir, True), ["symbol"], 10, 1)
 
 
-# Reference SQL (DuckDB) for the queries above whose results SQL states
+# DuckDB SQL stating the results of the queries above that SQL can state
 # without decimal means; tables are views named like the tables.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _PRICE_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
