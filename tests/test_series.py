@@ -82,3 +82,18 @@ def test_train_only_scaling(spark):
     p = S.chrono_split(S.series_positions(ramp(spark), []), [])
     rows = S.scaled_close(p, [], fit_on=F.col("split") == "train").orderBy("pos").collect()
     assert abs(rows[-1].value - 14 / 11) < 1e-12
+
+
+def test_bucketed_and_windowed_ranks_agree(spark):
+    from tickframe.operators.ordering import month_bucket, ordered_index, running_count
+
+    df = ramp(spark, 40, "A").unionByName(ramp(spark, 25, "B", start=3)).withColumn("flag", (F.col("close") % 3 == 0).cast("int"))
+    keys = ["symbol"]
+    a = ordered_index(df, keys, month_bucket("date"), [F.col("date")], out="pos", total="n")
+    b = ordered_index(df, keys, month_bucket("date"), [F.col("date")], out="pos", total="n", bucketed=True)
+    assert sorted(map(tuple, a.select("symbol", "date", "pos", "n").collect())) == sorted(
+        map(tuple, b.select("symbol", "date", "pos", "n").collect()))
+    c = running_count(df, keys, month_bucket("date"), [F.col("date")], "flag", "seen")
+    d = running_count(df, keys, month_bucket("date"), [F.col("date")], "flag", "seen", bucketed=True)
+    assert sorted(map(tuple, c.select("symbol", "date", "seen").collect())) == sorted(
+        map(tuple, d.select("symbol", "date", "seen").collect()))
