@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import lstm as M
 from tickframe.operators import metrics as E
 from tickframe.operators import series as S
-from tickframe.plans.daily import positioned, scaled_split
+from tickframe.plans.daily import scaled_split
 from tickframe.session import materialize, reuse, run_dir
 from tickframe.sources.tables import read_forecast_models, read_run_settings, table_path
 
@@ -46,10 +46,15 @@ def series_windows(series: DataFrame, by_symbol: bool, lengths, test_size=0.2) -
     return _windows(base, keys, lengths)
 
 
-def windows_for(spark: SparkSession, data_dir: str, by_symbol: bool, lengths, test_size=0.2) -> DataFrame:
+def scaled_base(spark: SparkSession, data_dir: str, by_symbol: bool, test_size=0.2) -> DataFrame:
+    """Positions, close, scaled value and split of the series, checkpointed for reuse."""
+    return reuse(scaled_split(spark, data_dir, by_symbol, test_size))
+
+
+def windows_for(spark: SparkSession, data_dir: str, by_symbol: bool, lengths, test_size=0.2, base=None) -> DataFrame:
     """Windows of every length in `lengths` (horizon 1), tagged with `window`."""
     keys = _keys(by_symbol)
-    base = reuse(scaled_split(spark, data_dir, by_symbol, test_size))
+    base = base if base is not None else scaled_base(spark, data_dir, by_symbol, test_size)
     return _windows(base, keys, lengths)
 
 
@@ -103,9 +108,12 @@ def validation_loss_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vs_actual(spark, data_dir, by_symbol):
     keys = _keys(by_symbol)
-    scores, models = _scores(spark, data_dir, by_symbol)
+    models = stored_models(spark, data_dir)
+    base = scaled_base(spark, data_dir, by_symbol)
+    w = windows_for(spark, data_dir, by_symbol, [m[1] for m in models.values()], base=base)
+    scores = M.score(w, models, keys)
     lengths = M.model_keys(spark, models)
-    out = E.forecast_vs_actual(scores, positioned(spark, data_dir, by_symbol), lengths, keys, HORIZON)
+    out = E.forecast_vs_actual(scores, base, lengths, keys, HORIZON)
     return out.select("model_id", *keys, "split", "pos", "target_date", "actual_close", "y", "prediction")
 
 
@@ -217,11 +225,11 @@ def loss_history_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.loss_rows(fit_new(spark, data_dir, True), ["symbol"])
 
 
-def _fitted_predictions(spark, data_dir, by_symbol):
+def _fitted_predictions(spark, data_dir, by_symbol, base=None):
     """Windows of the series scored by the new forecaster(s)."""
     keys = _keys(by_symbol)
     trained = fit_new(spark, data_dir, by_symbol)
-    w = windows_for(spark, data_dir, by_symbol, [WINDOW])
+    w = windows_for(spark, data_dir, by_symbol, [WINDOW], base=base)
     if not by_symbol:
         row = trained.first()
         models = {0: (row.hidden, row.window, row.skip_first, np.asarray(row.params, dtype=np.float64))}
@@ -274,9 +282,10 @@ def close_forecast_lstm_by_symbol(spark: SparkSession, data_dir: str, out_dir=No
 
 def _chart(spark, data_dir, by_symbol):
     keys = _keys(by_symbol)
-    preds = _fitted_predictions(spark, data_dir, by_symbol).withColumn("model_id", F.lit(0).cast("long"))
+    base = scaled_base(spark, data_dir, by_symbol)
+    preds = _fitted_predictions(spark, data_dir, by_symbol, base).withColumn("model_id", F.lit(0).cast("long"))
     lengths = spark.createDataFrame([(0, WINDOW)], "model_id long, window int")
-    out = E.forecast_vs_actual(preds, positioned(spark, data_dir, by_symbol), lengths, keys, HORIZON)
+    out = E.forecast_vs_actual(preds, base, lengths, keys, HORIZON)
     return out.select(*keys, "split", "pos", "target_date", "actual_close", "y", "prediction")
 
 
