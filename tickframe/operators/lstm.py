@@ -3,9 +3,10 @@
 Models are rows `(model_id, hidden, window, skip_first, params)`. The model
 table is a small parameter table: its size is checked, then it is shipped to
 the Python workers as a broadcast variable, so window rows only carry a model
-id. All arithmetic happens in Arrow batches through `mapInPandas` or
-`applyInPandas`, batched over windows (scoring, gradients) or over
-independent training lanes (one lane per model and series).
+id. Scoring and gradients run on Arrow batches (`mapInArrow`), vectorised
+over windows; training runs one task per group of independent lanes (one
+lane per model and series), placed by an identity partitioner, or one
+barrier stage for a single model trained data-parallel.
 
 Training is sequential per lane: every epoch visits the lane's train windows
 in position order with one exact-gradient step per window. A lane holds one
