@@ -9,21 +9,19 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterable, Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import map_rows, utf8
+from .batches import map_rows
 
 #: Pre-tokenisation pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Word pieces remembered by each task before its memory of them is emptied.
-PIECE_CACHE = 200_000
-
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
@@ -32,42 +30,20 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-class PieceEncoder:
-    """Byte-level BPE with a memory of word pieces.
+def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
+    """Byte-level BPE of a text, as little-endian unsigned 32-bit ids."""
+    import tiktoken
 
-    A single space between two visible characters always begins a new token,
-    so the text between such spaces can be encoded, and remembered, alone.
-    """
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    bpe = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        ids = array("I", bpe.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
-    def __init__(self, ranks: bytes):
-        import tiktoken
-
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._bpe = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of `text` as little-endian unsigned 32-bit integers."""
-        known = self._known
-        first, *rest = text.split(" ")
-        if not rest:
-            return self._ids(text)
-        if not first or re.search(r"\s\Z", first):
-            return self._ids(text)
-        while True:
-            try:
-                return self._ids(first) + b"".join([known[p] for p in rest])
-            except KeyError:
-                if len(known) > PIECE_CACHE:
-                    known.clear()
-                for p in rest:
-                    if p not in known:
-                        if not p or p[0].isspace() or p[-1].isspace() or len(p) > 2000:
-                            return self._ids(text)
-                        known[p] = self._ids(" " + p)
+    return encode
 
 
 class LevelPacker:
@@ -166,8 +142,8 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, size: int = 1
     def work(rows):
         from pyspark import TaskContext
 
-        encoder = PieceEncoder(ranks)
-        tokens = ((i, encoder.encode(t) + end) for i, t in rows)
+        encode = token_encoder(ranks)
+        tokens = ((i, encode(t) + end) for i, t in rows)
         return pack_stream(tokens, size, TaskContext.get().partitionId() << 33)
 
     return map_rows(docs, [F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))], work, PACKED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact, langid, mixing, packing, quality, secrets, simhash
+from . import exact, langid, mixing, packing, phrases, quality, secrets, simhash, substrings
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of sources to target weights takes from each document."""
     return mixing.source_mix(read_table(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that are repeated in long strings anywhere else."""
+    return substrings.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a phrase of an earlier one."""
+    return phrases.phrase_report(read_table(spark, data_dir, "documents"))
