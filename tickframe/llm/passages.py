@@ -77,9 +77,9 @@ def anchor_runs(units: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.n
         first = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
         count = np.diff(np.append(first, len(low)))
         end = first + count + width - 1
-        # Twice within the reach of a run, an anchor may belong to two equal windows of that run.
-        hits = np.concatenate([[0], np.cumsum(grams == np.minimum.reduceat(grams, first)[np.searchsorted(first, np.arange(len(grams)), "right") - 1])])
-        again = hits[np.minimum(end - gram + 1, len(grams))] - hits[first] > 1
+        # A run that goes on past the place of its anchor holds the anchor again, and may hold equal windows.
+        past = np.append((grams[: len(low) - 1] == low[:-1]) & (low[1:] == low[:-1]), False)
+        again = np.add.reduceat(past, first, dtype=np.int64) > 0
         yield low[first], mixed(span_hashes(prefix, first, end)) + end.astype(np.uint64) - first.astype(np.uint64), first + at, count, again
 
 
@@ -125,23 +125,24 @@ def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Callable[[bytes], Callable[[int, int], bytes]],
                 width: int, gram: int, settled: Column, compared: Column,
-                compare: Callable[[Iterator[tuple]], Iterator[tuple]], name: str) -> DataFrame:
+                compare: Callable[[Iterator[tuple]], Iterator[tuple]], within: bool, name: str) -> DataFrame:
     """Spans (id, mark, start, stop) in units of all windows that count as repeated.
 
     Over the runs that share an anchor, with `same` (runs of the same text),
     `first_id` (smallest id among them) and `nth` (order among them), `settled`
     says which are repeated as a whole and `compared` which take part, by their
     text, in `compare`: that gets (anchor, id, mark, start, text) in the order
-    of anchor and id, and yields spans.
+    of anchor and id, and yields spans. `within`: windows of one run may repeat
+    each other.
     """
     folder = run_dir(texts.sparkSession, name)
     body = Window.partitionBy("anchor", "body")
     met = (
         text_runs(texts, units, width, gram).withColumn("runs", F.count("*").over(Window.partitionBy("anchor")))
-        .where("runs > 1 or again")
+        .where("runs > 1 or again" if within else "runs > 1")
         .withColumn("same", F.count("*").over(body)).withColumn("first_id", F.min("id").over(body))
         .withColumn("nth", F.row_number().over(body.orderBy("id", "mark", "start"))))
-    open_ = compared & ((F.col("runs") > F.col("same")) | F.col("again"))
+    open_ = compared & ((F.col("runs") > F.col("same")) | (F.col("again") & F.lit(within)))
     met = met.withColumn("settled", settled).withColumn("open", open_).where("settled or open")
     met = materialize(met.select("anchor", "id", "mark", "start", "count", "settled", "open"), f"{folder}/runs")
     asked = met.where("open").groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("asked"))

@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = whole_texts(docs, id_col, text_col)
     spans = equal_spans(
         texts, lambda data: np.frombuffer(data, np.uint8), lambda data: lambda a, b: data[a:b], WIDTH, GRAM,
-        settled=F.col("same") > 1, compared=F.col("nth") == 1, compare=compare_parts, name="repeated-bytes")
+        settled=F.col("same") > 1, compared=F.col("nth") == 1, compare=compare_parts, within=True, name="repeated-bytes")
 
     def work(rows):
         for doc, data, found in rows:
