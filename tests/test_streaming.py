@@ -64,20 +64,24 @@ def test_quarantine_stream_appends_once(spark, tmp_path):
     assert [(r.column, r.text) for r in spark.read.parquet(target).collect()] == [("open", "n/a")]
 
 
-def test_incremental_runs_equal_batch_and_are_idempotent(spark, tmp_path):
+def test_incremental_state_can_be_read_after_each_landing_day(spark, tmp_path):
+    import datetime
+
     first, second = _rows()
-    lines = spark.createDataFrame(first + second, SCHEMA)
     target = str(tmp_path / "inc")
-    SQ.run_incremental(spark, lines, target)
+    published = lambda totals: sorted(map(tuple, Q.published(SQ.series_from_totals(totals)).collect()))
+    batch = lambda rows: sorted(map(tuple, Q.published(Q.daily_series(spark.createDataFrame(rows, SCHEMA))).collect()))
+    SQ.run_incremental(spark, spark.createDataFrame(first, SCHEMA), target)
+    # A stop, then new lines, one of them late for an old date; the lines of finished days are still there.
+    everything = spark.createDataFrame(first + second, SCHEMA)
+    SQ.run_incremental(spark, everything, target)
     versions = VersionedTable(spark, target).versions()
-    assert len(versions) == 3
-    import datetime
-
-    SQ.run_incremental_day(spark, lines, target, datetime.date(2021, 3, 2))
+    assert len(versions) == 2
+    assert published(SQ.run_incremental(spark, everything, target)) == batch(first + second)
     assert VersionedTable(spark, target).versions() == versions
-    got = SQ.series_from_totals(VersionedTable(spark, target).read())
-    assert sorted(map(tuple, Q.published(got).collect())) == sorted(
-        map(tuple, Q.published(Q.daily_series(lines)).collect()))
+    for day in (1, 2, 5):
+        received = [r for r in first + second if r[8].day <= day]
+        assert published(SQ.state_after(spark, target, datetime.date(2021, 3, day))) == batch(received)
 
 
 def test_lower_revision_never_replaces_higher(spark):

@@ -14,10 +14,10 @@ ASCII_SPACE = " \t\n\r\f\u000b"
 
 # A valid price text: optional sign, ASCII digits with at most one decimal
 # point, optional exponent.
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A valid date text: four-digit year, one- or two-digit month and day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Decimal type used for exact sums of prices: 20 integer and 18 fractional digits.
 PRICE_DECIMAL = "decimal(38,18)"
@@ -38,12 +38,13 @@ def price_status(col: Column | str) -> Column:
     """Classify a price text as 'valid', 'missing' or 'invalid'.
 
     Missing means null, blank or NaN in any case; invalid is every other text
-    that is not a plain decimal number with an optional exponent.
+    that is not a plain decimal number with an optional exponent, and any
+    number of 10^20 or more, which exact sums cannot hold.
     """
     t = ascii_trim(col)
     return (
         F.when(t.isNull() | (t == "") | (F.lower(t) == "nan"), F.lit("missing"))
-        .when(t.rlike(PRICE_PATTERN), F.lit("valid"))
+        .when(t.rlike(PRICE_PATTERN) & t.try_cast(PRICE_DECIMAL).isNotNull(), F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
 

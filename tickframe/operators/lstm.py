@@ -62,9 +62,12 @@ def model_keys(spark, models: dict) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core before NumPy-heavy work on few partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Even partitions, one per core or more, before NumPy-heavy work."""
+    return df.repartition(_tasks(df.sparkSession))
+
+
+def _tasks(spark) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _stack(xs) -> np.ndarray:
@@ -171,8 +174,7 @@ def gradient(windows: DataFrame, models: dict, keys: Sequence[str] = ()) -> Data
     src = windows.select(*keys, "window", "x", "y")
     if keys:
         # Whole series per batch: one vectorised gradient per series and model.
-        cores = spark.sparkContext.defaultParallelism
-        src = src.repartition(max(cores, src.rdd.getNumPartitions()), *keys).sortWithinPartitions(*keys, "window")
+        src = src.repartition(_tasks(spark), *keys).sortWithinPartitions(*keys, "window")
     else:
         src = _spread(src)
     partial = src.mapInArrow(run, schema)

@@ -88,15 +88,15 @@ def quote_date_map(lines: DataFrame) -> DataFrame:
     )
 
 
-def _exact_lines(lines: DataFrame, by_symbol: bool) -> DataFrame:
-    """Lines with a valid date (and symbol), prices as exact decimals."""
+def _exact_lines(lines: DataFrame, by_symbol: bool, extra: Sequence[str] = ()) -> DataFrame:
+    """Lines with a valid date (and symbol), prices as exact decimals, and the columns `extra`."""
     require_columns(lines, REQUIRED_QUOTE_FIELDS, "quote lines")
     cols = [parse_quote_date("date").alias("date")]
     if by_symbol:
         name = F.col("name") if "name" in lines.columns else F.lit(None).cast("string")
         cols.insert(0, normalise_symbol(name).alias("symbol"))
     cols += [parse_price_decimal(p).alias(p) for p in PRICES]
-    out = lines.select(*cols).where(F.col("date").isNotNull())
+    out = lines.select(*cols, *extra).where(F.col("date").isNotNull())
     if by_symbol:
         out = out.where(F.col("symbol").isNotNull())
     return out
@@ -112,15 +112,15 @@ def daily_means(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
     return means_from_sums(line_sums(lines, by_symbol), keys)
 
 
-def line_sums(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
-    """Exact per-date (and symbol) price sums, value counts and line counts.
+def line_sums(lines: DataFrame, by_symbol: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Exact per-date (and symbol, and `extra`) price sums, value counts and line counts.
 
     Sums and counts add up across any split of the lines, which is what lets
     streaming and incremental runs fold new lines into stored totals.
     """
     keys = ["symbol", "date"] if by_symbol else ["date"]
-    exact = _exact_lines(lines, by_symbol)
-    return exact.groupBy(*keys).agg(*sum_aggregates())
+    exact = _exact_lines(lines, by_symbol, extra)
+    return exact.groupBy(*keys, *extra).agg(*sum_aggregates())
 
 
 def sum_aggregates(prefix: str = ""):
@@ -131,18 +131,6 @@ def sum_aggregates(prefix: str = ""):
     return aggs
 
 
-def add_sums(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per-key totals of two sum tables (stored totals plus new lines)."""
-    if stored is None:
-        return new
-    cols = ["lines", *[f"{p}_{s}" for p in PRICES for s in ("sum", "n")]]
-    both = stored.select(*keys, *cols).unionByName(new.select(*keys, *cols))
-    aggs = [F.sum("lines").alias("lines")]
-    for p in PRICES:
-        aggs += [F.sum(f"{p}_sum").cast(PRICE_DECIMAL).alias(f"{p}_sum"), F.sum(f"{p}_n").alias(f"{p}_n")]
-    return both.groupBy(*keys).agg(*aggs)
-
-
 def means_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rounded exact means and their doubles from per-key sums and counts."""
     cols = [F.col(k) for k in keys]
@@ -205,24 +193,22 @@ def published(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def bars_current(bars: DataFrame) -> DataFrame:
     """The highest revision of every (symbol, date) bar, NaN prices as null.
 
-    `max_by` is a declarative aggregate, so each map task keeps only its best
-    revision per key before the shuffle; repeats of a revision are equal in
-    every column, so which copy survives does not matter.
+    Each map task keeps only its best revision per key before the shuffle, in a
+    hash aggregate, since every column has a fixed width. Repeats of a revision
+    are equal in every column, so which copy survives does not matter.
     """
     cols = ["symbol", "date", *PRICES, "volume", "revision", "published_at"]
     present = [c for c in cols if c in bars.columns]
     best = bars.groupBy("symbol", "date").agg(
-        F.max_by(F.struct(*[F.col(c) for c in present if c not in ("symbol", "date")]),
-                 F.col("revision")).alias("b")
-    )
+        *[F.max_by(c, "revision").alias(c) for c in present if c not in ("symbol", "date")])
     out = []
     for c in cols:
         if c in ("symbol", "date"):
             out.append(F.col(c))
         elif c in PRICES:
-            out.append(nan_to_null(F.col(f"b.{c}")).cast("double").alias(c))
+            out.append(nan_to_null(F.col(c)).cast("double").alias(c))
         elif c in present:
-            out.append(F.col(f"b.{c}").alias(c))
+            out.append(F.col(c).alias(c))
         else:
             out.append(F.lit(None).cast("bigint").alias(c))
     return best.select(*out)
@@ -243,7 +229,7 @@ def series_from_bars(current: DataFrame, by_symbol: bool = False) -> DataFrame:
     priced = current.select(*keys, *[_bar_price(p).alias(p) for p in PRICES])
     aggs = [F.count(F.lit(1)).alias("lines")]
     for p in PRICES:
-        aggs += [F.sum(p).alias(f"{p}_sum"), F.count(p).alias(f"{p}_n")]
+        aggs += [F.sum(p).cast(PRICE_DECIMAL).alias(f"{p}_sum"), F.count(p).alias(f"{p}_n")]
     sums = priced.groupBy(*keys).agg(*aggs)
     means = means_from_sums(sums, keys)
     return series_from_means(means, keys[:-1])
@@ -257,7 +243,6 @@ __all__ = [
     "bars_current",
     "daily_means",
     "daily_series",
-    "add_sums",
     "incomplete_dates",
     "line_sums",
     "means_from_sums",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import quotes as Q
 from tickframe.operators import series as S
-from tickframe.session import materialize, run_dir
+from tickframe.session import kept_dir, materialize, run_dir
 from tickframe.sources.tables import (
     QUOTE_FIELDS,
     read_daily_bars,
@@ -119,7 +119,7 @@ def bars_current(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     from tickframe.streaming.bars import merge_current_bars
 
     bars = read_daily_bars(spark, table_path(data_dir, "daily_bars"))
-    target = os.path.join(run_dir(spark, "bars_current", out_dir), "current")
+    target = os.path.join(kept_dir(spark, "bars_current", out_dir), "current")
     return merge_current_bars(spark, bars, target)
 
 

@@ -22,7 +22,7 @@ from tickframe.operators import lstm as M
 from tickframe.operators import metrics as E
 from tickframe.operators import series as S
 from tickframe.plans.daily import scaled_split
-from tickframe.session import materialize, reuse, run_dir
+from tickframe.session import materialize, reuse, run_dir, table_state
 from tickframe.sources.tables import read_forecast_models, read_run_settings, table_path
 
 HIDDEN, WINDOW, HORIZON, EPOCHS, RATE, SEED = 15, 10, 1, 400, 0.1, 0
@@ -152,8 +152,10 @@ def lstm_gradient_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gradient(spark, data_dir, True)
 
 
-def _memo(spark, key, build):
-    k = (spark.sparkContext.applicationId, *key)
+def _memo(spark, key, data_dir, build):
+    """What `build` trained on these very files before in this application, or else builds now."""
+    state = tuple(table_state(spark, table_path(data_dir, t)) for t in ("quote_lines", "forecast_models"))
+    k = (spark.sparkContext.applicationId, *key, state)
     if k not in _TRAINED:
         _TRAINED[k] = build()
     return _TRAINED[k]
@@ -170,7 +172,7 @@ def continue_training(spark: SparkSession, data_dir: str, by_symbol: bool, out_d
         trained = M.train(w, keys, ["model_id", *keys], start, EPOCHS, RATE)
         path = os.path.join(run_dir(spark, "lstm_sgd_from_model", out_dir), "trained")
         return materialize(trained, path)
-    return _memo(spark, ("continue", data_dir, by_symbol), build)
+    return _memo(spark, ("continue", by_symbol, out_dir), data_dir, build)
 
 
 def lstm_sgd_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +204,7 @@ def fit_new(spark: SparkSession, data_dir: str, by_symbol: bool, out_dir=None) -
         trained = M.train(w, keys, ["model_id", *keys], start, EPOCHS, RATE)
         path = os.path.join(run_dir(spark, "lstm_fit", out_dir), "trained")
         return materialize(trained, path)
-    return _memo(spark, ("fit", data_dir, by_symbol), build)
+    return _memo(spark, ("fit", by_symbol, out_dir), data_dir, build)
 
 
 def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:

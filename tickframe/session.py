@@ -41,13 +41,32 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def kept_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder of a job that continues from its stored state.
+
+    With `out_dir` every run of the job finds the same folder; without, each run starts anew.
+    """
+    return os.path.join(out_dir, job) if out_dir else run_dir(spark, job)
+
+
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Path, size and time of change of every file of a table; another state means other rows."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write `df` as Parquet at `path` and read it back, cutting its lineage."""
+    """Write `df` as Parquet at `path` and read it back with its schema, cutting its lineage."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set = set()

@@ -60,6 +60,11 @@ class VersionedTable:
         vs = [v for v in self.versions() if v < version]
         return self.read_version(vs[-1]) if vs else None
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all committed versions together, or None for an empty table."""
+        paths = [self._committed_attempt(v) for v in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def is_committed(self, version: int) -> bool:
         return self._committed_attempt(version) is not None
 
