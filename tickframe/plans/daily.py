@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import quotes as Q
 from tickframe.operators import series as S
 from tickframe.session import kept_dir, materialize, run_dir
+from tickframe.sources.csv_files import parse_files
 from tickframe.sources.tables import (
     QUOTE_FIELDS,
     read_daily_bars,
@@ -100,6 +101,21 @@ def daily_series(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return materialize(series, os.path.join(base, "series"))
 
 
+def daily_series_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed vendor CSV files to the clean daily series of all symbols.
+
+    Writes the parsed records, the ids of rejected files, the quarantine of
+    invalid price cells and the series, and returns the written series.
+    """
+    base = run_dir(spark, "daily_series_from_csv", out_dir)
+    files = spark.read.parquet(table_path(data_dir, "quote_files"))
+    parsed = materialize(parse_files(files), os.path.join(base, "records"))
+    materialize(parsed.where("not accepted").select("file_id"), os.path.join(base, "rejected"))
+    lines = parsed.where("accepted")
+    materialize(Q.price_quarantine(lines), os.path.join(base, "quarantine"))
+    return materialize(Q.published(Q.daily_series(lines)).sortWithinPartitions("date"), os.path.join(base, "series"))
+
+
 def daily_series_by_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines to one clean daily series per symbol.
 

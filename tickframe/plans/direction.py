@@ -104,6 +104,18 @@ def knn_direction_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(series_of_all(spark, data_dir), method="euclidean")
 
 
+def knn_neighbors_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's seven nearest train days by all four mean prices, nearest first."""
+    nb = neighbors(labelled_split(series_of_all(spark, data_dir)), method="euclidean")
+    return nb.select("date", "rank", "split", "neighbor_date", "distance")
+
+
+def direction_walk_forward_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per symbol when each day is predicted from the symbol's earlier days alone."""
+    labelled = S.direction_labels(series_by_symbol(spark, data_dir), ["symbol"])
+    return K.walk_forward(labelled, "symbol")
+
+
 def approx_knn_direction_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol accuracy with the cheaper rank-window neighbour search."""
     return score(series_by_symbol(spark, data_dir), ["symbol"], method="rank_window")

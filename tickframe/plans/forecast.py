@@ -84,6 +84,25 @@ def lstm_scores_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_close_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's forecast of every symbol's close on the trading day after its last one."""
+    models = stored_models(spark, data_dir)
+    base = scaled_base(spark, data_dir, True).where(F.col("value").isNotNull())
+    ends = base.groupBy("symbol").agg(
+        F.max("pos").alias("last"), F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        F.min("close").alias("low"), F.max("close").alias("high"))
+    recent = base.join(ends, "symbol")
+    inputs = None
+    for length in sorted({m[1] for m in models.values()}):
+        x = F.transform(F.sort_array(F.collect_list(F.struct("pos", "value"))), lambda v: v["value"])
+        w = recent.where(F.col("pos") > F.col("last") - length).groupBy("symbol").agg(x.alias("x")).where(F.size("x") == length)
+        w = w.select("symbol", F.lit("next").alias("split"), F.lit(0).cast("long").alias("pos"), "x", F.lit(0.0).alias("y"), F.lit(length).alias("window"))
+        inputs = w if inputs is None else inputs.unionByName(w)
+    scored = M.score(inputs, models, ["symbol"]).join(ends, "symbol")
+    return scored.select("model_id", "symbol", "last_date", "last_close", "prediction",
+                         (F.col("low") + F.col("prediction") * (F.col("high") - F.col("low"))).alias("next_close"))
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of each stored model per split."""
     return E.forecast_errors(lstm_scores(spark, data_dir), ["model_id", "split"])
