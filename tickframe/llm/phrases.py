@@ -66,7 +66,7 @@ def locate_phrases(parts: list[tuple[int, bytes]], width: int = WIDTH) -> list[n
 
 
 def compare_parts(rows):
-    for block in in_blocks(rows, 4 << 20):
+    for block in in_blocks(rows, 1 << 20):
         for (_, doc, mark, start, _), marked in zip(block, locate_phrases([(r[1], r[4]) for r in block])):
             for a, b in window_spans(marked, WIDTH):
                 yield doc, mark, start + a, start + b
