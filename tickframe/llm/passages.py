@@ -20,7 +20,7 @@ from .batches import map_rows, utf8
 
 BASE = 0x9E3779B97F4A7C15
 #: Units of a text that are hashed at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _POWERS: dict[str, np.ndarray] = {}
 
 

@@ -18,6 +18,8 @@ from .passages import anchors, equal_spans, in_blocks, merged, prefix_hashes, sp
 
 WIDTH = 200
 GRAM = 48
+#: Suffixes that are sorted together, which bounds the memory of a task.
+SORTED = 50_000
 
 
 class Suffixes:
@@ -91,14 +93,22 @@ def repeated_windows(parts: list[tuple[int, bytes]], width: int = WIDTH, gram: i
     ranked = group[order]
     first = np.concatenate([[0], np.flatnonzero(ranked[1:] != ranked[:-1]) + 1])
     size = np.diff(np.append(first, len(ranked)))
-    several = np.repeat(size > 1, size)
-    start_size = size[size > 1]
-    start = np.repeat(np.cumsum(start_size) - start_size, start_size)
-    order = suffixes.sort(windows[order[several]], start, np.repeat(start_size, start_size))
-    pair = np.flatnonzero(start[1:] == start[:-1])
-    a, b = order[pair], order[pair + 1]
-    equal = suffixes.common(a, b) == width
-    a, b = a[equal], b[equal]
+    entries, size = windows[order[np.repeat(size > 1, size)]], size[size > 1]
+    del group, order, ranked, distance, hits, grams, part, windows
+    pairs = [(np.zeros(0, np.int64),) * 2]
+    ends = np.cumsum(size)
+    done = classes = 0
+    while classes < len(size):  # whole classes, SORTED suffixes or so at a time
+        upto = max(classes + 1, int(np.searchsorted(ends, done + SORTED, "right")))
+        own = size[classes:upto]
+        start = np.repeat(np.cumsum(own) - own, own)
+        ranked = suffixes.sort(entries[done : ends[upto - 1]], start, np.repeat(own, own))
+        pair = np.flatnonzero(start[1:] == start[:-1])
+        first, second = ranked[pair], ranked[pair + 1]
+        equal = suffixes.common(first, second) == width
+        pairs.append((first[equal], second[equal]))
+        done, classes = int(ends[upto - 1]), upto
+    a, b = (np.concatenate(x) for x in zip(*pairs))
     twice = np.zeros(len(data), bool)
     # Collisions: pairs at one distance are checked together, each stretch of bytes once.
     by = np.lexsort((a, b - a))
