@@ -139,22 +139,29 @@ def test_new_models_learn_a_sine(spark):
 def test_sharded_training_with_one_shard_is_sequential_sgd(spark):
     w, rows = windows_df(spark, n=20)
     start = (3, 4, True, pinned(3), None)
-    r = M.train_sharded(w, start, 3, 0.05, shards=1).collect()[0]
+    got = M.train_in_shards(w.withColumn("shard", F.lit(0)), start, 3, 0.05).orderBy("epoch").collect()
     x = np.array([row[2] for row in rows[:14]])
     y = np.array([row[3] for row in rows[:14]])
     xv = np.array([row[2] for row in rows[14:]])
     yv = np.array([row[3] for row in rows[14:]])
     p, tl, vl = K.sgd_epochs_single(pinned(3), 3, x, y, True, 3, 0.05, xv, yv)
-    assert np.allclose(r.params, p, atol=1e-12)
-    assert np.allclose(r.train_loss, tl, atol=1e-12) and np.allclose(r.valid_loss, vl, atol=1e-12)
+    assert [r.epoch for r in got] == [0, 1, 2, 3]
+    assert np.allclose(got[0].params, pinned(3)) and got[0].train_loss is None
+    assert got[0].valid_loss == pytest.approx(0.5 * np.sum((yv - K.predict(pinned(3), 3, xv, True)) ** 2))
+    assert np.allclose(got[3].params, p, atol=1e-12)
+    assert np.allclose([r.train_loss for r in got[1:]], tl, atol=1e-12)
+    assert np.allclose([r.valid_loss for r in got[1:]], vl, atol=1e-12)
 
 
 def test_sharded_training_averages_shard_models(spark):
     w, rows = windows_df(spark, n=20)
     start = (3, 4, True, pinned(3), None)
-    r = M.train_sharded(w, start, 1, 0.05, shards=2).collect()[0]
+    train = w.where("split = 'train'").withColumn("shard", (F.col("pos") >= 5).cast("int"))
+    got = M.train_in_shards(train, start, 1, 0.05).orderBy("epoch").collect()[-1]
     x = np.array([row[2] for row in rows[:14]])
     y = np.array([row[3] for row in rows[:14]])
-    a, _, _ = K.sgd_epochs_single(pinned(3), 3, x[:7], y[:7], True, 1, 0.05)
-    b, _, _ = K.sgd_epochs_single(pinned(3), 3, x[7:], y[7:], True, 1, 0.05)
-    assert np.allclose(r.params, (a + b) / 2, atol=1e-12)
+    a, _, _ = K.sgd_epochs_single(pinned(3), 3, x[:5], y[:5], True, 1, 0.05)
+    b, _, _ = K.sgd_epochs_single(pinned(3), 3, x[5:], y[5:], True, 1, 0.05)
+    assert np.allclose(got.params, (5 * a + 9 * b) / 14, atol=1e-12)
+    assert got.valid_loss is None
+    assert M.train_in_shards(train.limit(0), start, 1, 0.05).collect() == []

@@ -6,7 +6,7 @@ the Python workers as a broadcast variable, so window rows only carry a model
 id. Scoring and gradients run on Arrow batches (`mapInArrow`), vectorised
 over windows; training runs one task per group of independent lanes (one
 lane per model and series), placed by an identity partitioner, or one
-barrier stage for a single model trained data-parallel.
+job per epoch for a single model trained in shards.
 
 Training is sequential per lane: every epoch visits the lane's train windows
 in position order with one exact-gradient step per window. A lane holds one
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions import lstm_kernel as K
-from tickframe.session import ship_package
+from tickframe.session import reuse, ship_package
 
 # Largest model table shipped to the workers.
 MAX_MODELS = 10_000
@@ -346,94 +346,72 @@ def loss_rows(trained: DataFrame, lane_cols: Sequence[str]) -> DataFrame:
     )
 
 
-# Fewest train windows per shard worth a task of its own.
-MIN_SHARD_WINDOWS = 64
+def train_in_shards(windows: DataFrame, start: tuple, epochs: int, rate: float, lane_key=(0,)) -> DataFrame:
+    """Train one model over the cluster, averaging the shards' weights after every epoch.
 
+    `windows` holds split, shard, pos, x and y. Every epoch each shard starts
+    from the same weights and makes one exact-gradient step per train window,
+    in order of pos; the mean of the shards' weights, by their window counts,
+    goes on (iterative parameter mixing; McDonald, Hall and Mann, 2010).
 
-def train_sharded(
-    windows: DataFrame, start: tuple, epochs: int, rate: float, shards: int | None = None, lane_key=(0,)
-) -> DataFrame:
-    """Train one model data-parallel: iterative parameter mixing over shards.
-
-    The train windows are cut into contiguous position ranges, one per task
-    of a barrier stage. Every epoch each task runs the per-window
-    exact-gradient steps over its own windows, in position order, from the
-    common weights; the tasks then exchange their weights with `allGather`
-    and all continue from the window-count weighted average (McDonald, Hall
-    and Mann, 2010). With one shard this is plain sequential SGD.
-
-    `start` is (hidden, window, skip_first, params or None, seed). Returns
-    one row: hidden, window, skip_first, params, train_loss (per epoch, the
-    sum over all shards of each window's loss before its step) and
-    valid_loss (test windows, averaged weights after the epoch).
-    """
-    import json
+    `start` is (hidden, window, skip_first, params or None, seed). Returns a
+    row per epoch from 0, the initial weights: epoch, train_loss (each window's
+    loss before its step; null at 0), valid_loss (over the test windows; null
+    without any) and params. Without train windows there are no rows.
 
+    The shards are laid out once on shared storage. An epoch is a Spark job of
+    its own that returns one weight vector per task, so a lost executor costs
+    part of an epoch, and the number of tasks changes the result by rounding only.
+    """
     spark = windows.sparkSession
     ship_package(spark)
     hidden, window, skip, params, seed = start
-    train_rows = windows.where(F.col("split") == "train")
-    n_train = train_rows.count()
-    n = shards or max(1, min(spark.sparkContext.defaultParallelism, n_train // MIN_SHARD_WINDOWS))
-    stats = train_rows.agg(F.min("pos").alias("_lo"), F.max("pos").alias("_hi"))
-    shard = F.when(
-        F.col("split") == "train",
-        F.floor((F.col("pos") - F.col("_lo")) * n / (F.col("_hi") - F.col("_lo") + 1)),
-    ).otherwise(F.pmod(F.col("pos"), F.lit(n)))
-    tagged = windows.crossJoin(F.broadcast(stats)).withColumn("_shard", shard.cast("int"))
-    p0 = (np.asarray(params, dtype=np.float64) if params is not None
-          else K.init_params(hidden, np.random.default_rng(lane_seed(seed, lane_key))))
-    bp0 = spark.sparkContext.broadcast(p0)
-
-    def run(items):
-        from pyspark import BarrierTaskContext
-
-        ctx = BarrierTaskContext.get()
-        rows = [r for _, r in items]
-        tr = sorted((r for r in rows if r["split"] == "train"), key=lambda r: r["pos"])
-        te = [r for r in rows if r["split"] == "test"]
-        x = np.array([r["x"] for r in tr], dtype=np.float64).reshape(len(tr), window)
-        y = np.array([r["y"] for r in tr], dtype=np.float64)
-        xv = np.array([r["x"] for r in te], dtype=np.float64).reshape(len(te), window)
-        yv = np.array([r["y"] for r in te], dtype=np.float64)
-        p = bp0.value.copy()
-        train_loss, valid_loss = [], []
-        pending = None
-
-        def valid_part(q):
-            if not len(yv):
-                return None
-            d = yv - K.predict(q, hidden, xv, skip)
-            return 0.5 * float(np.dot(d, d))
-
-        # Each exchange also carries the held-out loss of the previous
-        # epoch's averaged weights; one last exchange collects the final one.
-        for e in range(epochs):
-            if len(y):
-                q, tl, _ = K.sgd_epochs_single(p, hidden, x, y, skip, 1, rate)
-                msg = [len(y), float(tl[0]), q.tolist(), pending]
-            else:
-                msg = [0, 0.0, None, pending]
-            got = [json.loads(m) for m in ctx.allGather(json.dumps(msg))]
-            if e > 0:
-                parts = [g[3] for g in got if g[3] is not None]
-                valid_loss.append(sum(parts) if parts else None)
-            weight = sum(g[0] for g in got)
-            p = sum(np.asarray(g[2]) * g[0] for g in got if g[0]) / weight
-            train_loss.append(sum(g[1] for g in got))
-            pending = valid_part(p)
-        parts = [v for v in (json.loads(m) for m in ctx.allGather(json.dumps(pending))) if v is not None]
-        valid_loss.append(sum(parts) if parts else None)
-        if ctx.partitionId() == 0:
-            yield (hidden, window, skip, p.tolist(), train_loss, valid_loss)
-
-    placed = tagged.select("split", "pos", "x", "y", "_shard").rdd.map(lambda r: (r["_shard"], r))
-    placed = placed.partitionBy(n, lambda s: int(s))
-    schema = T.StructType(
-        [T.StructField("hidden", T.IntegerType()), T.StructField("window", T.IntegerType()),
-         T.StructField("skip_first", T.BooleanType()),
-         T.StructField("params", T.ArrayType(T.DoubleType())),
-         T.StructField("train_loss", T.ArrayType(T.DoubleType())),
-         T.StructField("valid_loss", T.ArrayType(T.DoubleType()))]
-    )
-    return spark.createDataFrame(placed.barrier().mapPartitions(run), schema)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "x", "y")))
+    shards = windows.groupBy("split", "shard").agg(in_order.alias("w")).select(
+        "split", "shard", F.flatten(F.transform("w", lambda w: w["x"])).alias("x"), F.transform("w", lambda w: w["y"]).alias("y"))
+    shards = reuse(shards.repartition(spark.sparkContext.defaultParallelism, "shard"))
+
+    def pass_over(p: np.ndarray, learn: bool) -> tuple:
+        """Weights summed by window count, train windows, train loss, test windows and the test loss of `p`."""
+
+        def run(batches):
+            import pyarrow as pa
+
+            total, trained, loss, tested, held = np.zeros(len(p)), 0, 0.0, 0, 0.0
+            for rb in batches:
+                lanes = []
+                for split, x, y in zip(rb.column("split").to_pylist(), rb.column("x"), rb.column("y")):
+                    y = y.values.to_numpy(zero_copy_only=False)
+                    x = x.values.to_numpy(zero_copy_only=False).reshape(len(y), window)
+                    if split == "train":
+                        lanes.append((x, y))
+                    else:
+                        tested += len(y)
+                        held += 0.5 * float(np.sum((y - K.predict(p, hidden, x, skip)) ** 2))
+                for at in range(0, len(lanes) if learn else 0, LANES_PER_GROUP):
+                    group = lanes[at : at + LANES_PER_GROUP]
+                    counts = np.array([len(y) for _, y in group])
+                    xs, ys = np.zeros((len(group), counts.max(), window)), np.zeros((len(group), counts.max()))
+                    for b, (x, y) in enumerate(group):
+                        xs[b, : len(y)], ys[b, : len(y)] = x, y
+                    after, losses, _ = K.sgd_epochs(np.tile(p, (len(group), 1)), hidden, xs, ys, counts, skip, 1, rate)
+                    total += counts @ after
+                    trained += int(counts.sum())
+                    loss += float(losses.sum())
+            yield pa.RecordBatch.from_pydict(
+                {"total": [total.tolist()], "trained": [trained], "loss": [loss], "tested": [tested], "held": [held]})
+
+        parts = shards.mapInArrow(run, "total array<double>, trained long, loss double, tested long, held double").collect()
+        return sum(np.array(r.total) for r in parts), *(sum(r[k] for r in parts) for k in range(1, 5))
+
+    p = (np.asarray(params, dtype=np.float64) if params is not None
+         else K.init_params(hidden, np.random.default_rng(lane_seed(seed, lane_key))))
+    history: list[tuple] = []
+    train_loss = None
+    if not shards.where(F.col("split") == "train").isEmpty():
+        for epoch in range(epochs + 1):
+            total, trained, loss, tested, held = pass_over(p, epoch < epochs)
+            history.append((epoch, train_loss, held if tested else None, p.tolist()))
+            if epoch < epochs:
+                p, train_loss = total / trained, loss
+    return spark.createDataFrame(history, "epoch int, train_loss double, valid_loss double, params array<double>")

@@ -26,6 +26,8 @@ from tickframe.session import materialize, reuse, run_dir, table_state
 from tickframe.sources.tables import read_forecast_models, read_run_settings, table_path
 
 HIDDEN, WINDOW, HORIZON, EPOCHS, RATE, SEED = 15, 10, 1, 400, 0.1, 0
+#: Shards of the daily series, and train windows of a shard when all symbols train one model.
+SHARDS, SHARD_WINDOWS = 32, 1024
 
 _TRAINED: dict = {}
 
@@ -217,9 +219,8 @@ def fit_new(spark: SparkSession, data_dir: str, by_symbol: bool, out_dir=None) -
         keys = _keys(by_symbol)
         w = windows_for(spark, data_dir, by_symbol, [WINDOW]).withColumn("model_id", F.lit(0).cast("long"))
         start = {0: (HIDDEN, WINDOW, True, None, SEED)}
-        # The exact per-window schedule, one lane per series. For one long
-        # series, M.train_sharded spreads the windows over the cluster
-        # instead, averaging shard models every epoch.
+        # The exact per-window schedule, one lane per series. M.train_in_shards
+        # spreads the windows of one model over the cluster instead.
         trained = M.train(w, keys, ["model_id", *keys], start, EPOCHS, RATE)
         path = os.path.join(run_dir(spark, "lstm_fit", out_dir), "trained")
         return materialize(trained, path)
@@ -231,6 +232,34 @@ def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_new(spark, data_dir, False).select("hidden", "window", "skip_first", "params")
 
 
+def lstm_fit_sharded(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """Loss and weights per epoch of a daily-series forecaster trained in 32 shards; writes its history and final model."""
+    w = windows_for(spark, data_dir, False, [WINDOW]).withColumn("shard", F.col("pos") % SHARDS)
+    history = M.train_in_shards(w, (HIDDEN, WINDOW, True, None, SEED), EPOCHS, RATE)
+    return _write_model(history, run_dir(spark, "lstm_fit_sharded", out_dir))[0]
+
+
+def lstm_fit_all_symbols(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """One forecaster trained on the windows of all symbols; writes its history and final model.
+
+    Windows are dealt to shards of about `SHARD_WINDOWS` and put in order by a
+    hash, so every shard sees all symbols and the work spreads as symbols are added.
+    """
+    w = reuse(windows_for(spark, data_dir, True, [WINDOW]))
+    shards = -(-w.where(F.col("split") == "train").count() // SHARD_WINDOWS) or 1
+    w = w.withColumn("shard", F.pmod(F.xxhash64("pos", "symbol"), F.lit(shards))).withColumn("pos", F.xxhash64("symbol", "pos"))
+    history = M.train_in_shards(w, (HIDDEN, WINDOW, True, None, SEED), EPOCHS, RATE)
+    return _write_model(history, run_dir(spark, "lstm_fit_all_symbols", out_dir))[1]
+
+
+def _write_model(history: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written training history, and the model row after its last epoch."""
+    history = materialize(history, os.path.join(folder, "history"))
+    model = history.where(F.col("epoch") == EPOCHS).select(
+        F.lit(HIDDEN).alias("hidden"), F.lit(WINDOW).alias("window"), F.lit(True).alias("skip_first"), "params")
+    return history, materialize(model, os.path.join(folder, "model"))
+
+
 def lstm_fit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new forecaster per symbol, all symbols trained in parallel."""
     return fit_new(spark, data_dir, True).select("symbol", "hidden", "window", "skip_first", "params")
