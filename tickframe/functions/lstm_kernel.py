@@ -158,78 +158,79 @@ def sgd_epochs(
     train loss sums each window's loss just before its update, valid loss is
     the loss over the lane's valid windows after the epoch (NaN without any).
     """
-    P = np.array(params, dtype=np.float64, copy=True)
-    B = P.shape[0]
-    H = hidden
+    counts = np.asarray(counts)
+    # Lanes with the most windows first, so those still at work are always the first `n`.
+    order = np.argsort(-counts, kind="stable")
+    counts = counts[order]
+    P = np.array(params, dtype=np.float64)[order]
+    B, H = P.shape[0], hidden
     nw, nb, ny = _layout(hidden)
     scale, mult, offset, deriv = _gate_constants(hidden)
-    x = np.asarray(x, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
-    counts = np.asarray(counts)
-    M = x.shape[1] if x.ndim == 3 else 0
-    steps = list(range(1 if skip_first else 0, x.shape[2] if x.ndim == 3 else 0))
+    M = int(counts.max(initial=0))
+    first = 1 if skip_first else 0
+    # (M, steps, B) and (M, B): one window of every lane lies together.
+    x = np.ascontiguousarray(np.asarray(x, dtype=np.float64)[order, :M, first:].transpose(1, 2, 0)) if M else np.zeros((0, 0, B))
+    y = np.ascontiguousarray(np.asarray(y, dtype=np.float64)[order, :M].T) if M else np.zeros((0, B))
+    steps = x.shape[1]
     W = P[:, :nw].reshape(B, 4 * H, H + 1)
-    bias = P[:, nw:nb]
-    wy = P[:, nb:ny]
-    by = P[:, ny]
+    Wh, wx = W[:, :, :H].copy(), W[:, :, H].copy()
+    bias, wy, by = P[:, nw:nb].copy(), P[:, nb:ny].copy(), P[:, ny].copy()
     train_loss = np.zeros((epochs, B))
     valid_loss = np.full((epochs, B), np.nan)
-    grad = np.zeros_like(P)
-    gW = grad[:, :nw].reshape(B, 4 * H, H + 1)
-    gb, gwy = grad[:, nw:nb], grad[:, nb:ny]
-    rows = np.arange(B)
+    live = (counts[None, :] > np.arange(M)[:, None]).sum(axis=1).tolist()
+    n = 0
     for e in range(epochs):
         for m in range(M):
-            live = counts > m
-            if not live.any():
-                break
-            xm = x[:, m, :]
-            Wh = W[:, :, :H]
-            wx = W[:, :, H]
-            h = np.zeros((B, H))
-            c = np.zeros((B, H))
-            tape = []
-            hps = np.empty((len(steps), B, H))
-            dps = np.empty((len(steps), B, 4 * H))
-            for k, t in enumerate(steps):
-                hps[k] = h
-                a = np.matmul(Wh, h[:, :, None])[:, :, 0] + wx * xm[:, t:t + 1] + bias
-                th = np.tanh(a * scale)
-                act = th * mult + offset
-                c_new = act[:, :H] * c + act[:, H:2 * H] * act[:, 2 * H:3 * H]
-                tc = np.tanh(c_new)
-                tape.append((h, c, act, (1.0 - th * th) * deriv, tc))
-                c = c_new
-                h = act[:, 3 * H:] * tc
-            pred = (wy * h).sum(axis=1) + by
-            err = np.where(live, pred - y[:, m], 0.0)
-            train_loss[e] += 0.5 * err * err
-            gwy[:] = err[:, None] * h
-            grad[:, ny] = err
-            dh = err[:, None] * wy
-            dc = np.zeros((B, H))
-            for k in range(len(steps) - 1, -1, -1):
-                h_prev, c_prev, act, dact, tc = tape[k]
-                o = act[:, 3 * H:]
-                dcc = dc + dh * o * (1.0 - tc * tc)
-                dpre = np.concatenate(
-                    (dcc * c_prev, dcc * act[:, 2 * H:3 * H], dcc * act[:, H:2 * H], dh * tc), axis=1
-                ) * dact
-                dps[k] = dpre
-                dh = np.matmul(dpre[:, None, :], Wh)[:, 0, :]
-                dc = dcc * act[:, :H]
-            gW[:, :, :H] = np.matmul(dps.transpose(1, 2, 0), hps.transpose(1, 0, 2))
-            gW[:, :, H] = np.einsum("tbg,tb->bg", dps, xm[:, steps].T)
-            gb[:] = dps.sum(axis=0)
-            P -= rate * grad
+            if live[m] != n:
+                n = live[m]
+                Whn, wxn, bn, wyn, byn = Wh[:n], wx[:n], bias[:n], wy[:n], by[:n]
+                hs, cs = np.zeros((steps + 1, n, H)), np.zeros((steps + 1, n, H))
+                th, act, dps = (np.empty((steps, n, 4 * H)) for _ in range(3))
+                tc, gates, grad = np.empty((steps, n, H)), dps.reshape(steps, n, 4, H), np.empty((n, 4 * H, H))
+            xm = x[m, :, :n, None]
+            pre = xm * wxn
+            pre += bn
+            for t in range(steps):
+                a = np.matmul(Whn, hs[t][:, :, None])[:, :, 0]
+                a += pre[t]
+                a *= scale
+                np.tanh(a, out=th[t])
+                g = np.multiply(th[t], mult, out=act[t])
+                g += offset
+                c = np.multiply(g[:, :H], cs[t], out=cs[t + 1])
+                c += g[:, H:2 * H] * g[:, 2 * H:3 * H]
+                np.multiply(g[:, 3 * H:], np.tanh(c, out=tc[t]), out=hs[t + 1])
+            err = (wyn * hs[steps]).sum(axis=1) + byn - y[m, :n]
+            train_loss[e, :n] += 0.5 * err * err
+            # The gradient is linear in the error, so the rate goes in here once.
+            err *= rate
+            through = act[:, :, 3 * H:] * (1.0 - tc * tc)
+            local = np.concatenate((cs[:-1], act[:, :, 2 * H:3 * H], act[:, :, H:2 * H], tc), axis=2)
+            local *= (1.0 - th * th) * deriv
+            local = local.reshape(steps, n, 4, H)
+            dh, dc = err[:, None] * wyn, np.zeros((n, H))
+            for t in range(steps - 1, -1, -1):
+                dc += dh * through[t]
+                np.multiply(local[t, :, :3], dc[:, None], out=gates[t, :, :3])
+                np.multiply(local[t, :, 3], dh, out=gates[t, :, 3])
+                dh = np.matmul(dps[t][:, None, :], Whn)[:, 0]
+                dc *= act[t, :, :H]
+            Whn -= np.matmul(dps.transpose(1, 2, 0), hs[:-1].transpose(1, 0, 2), out=grad)
+            wxn -= (dps * xm).sum(axis=0)
+            bn -= dps.sum(axis=0)
+            wyn -= err[:, None] * hs[steps]
+            byn -= err
+        if x_valid is not None or e == epochs - 1:
+            W[:, :, :H], W[:, :, H] = Wh, wx
+            P[:, nw:nb], P[:, nb:ny], P[:, ny] = bias, wy, by
         if x_valid is not None:
-            for b in rows:
-                nv = int(valid_counts[b])
+            for b, lane in enumerate(order):
+                nv = int(valid_counts[lane])
                 if nv > 0:
-                    pv = predict(P[b], H, x_valid[b, :nv], skip_first)
-                    d = y_valid[b, :nv] - pv
+                    d = y_valid[lane, :nv] - predict(P[b], H, x_valid[lane, :nv], skip_first)
                     valid_loss[e, b] = 0.5 * float(np.dot(d, d))
-    return P, train_loss, valid_loss
+    back = np.argsort(order)
+    return P[back], train_loss[:, back], valid_loss[:, back]
 
 
 def sgd_epochs_single(
