@@ -21,7 +21,6 @@ def test_packing_holds_every_token_once(odd_documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter((i, np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, t, _ in texts_of(odd_documents))
     pieces = packing.pack_documents(odd_documents.coalesce(1)).collect()
     windows, found = defaultdict(list), defaultdict(list)
@@ -44,6 +43,12 @@ def test_packing_holds_every_token_once(odd_documents):
     assert got == want
 
 
+def test_added_tokens_are_one_id(spark):
+    docs = spark.createDataFrame([(1, "end <|endoftext|> next")], "doc_id long, text string")
+    pieces = packing.pack_documents(docs).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.tokens for p in pieces), "<u4").tolist() == [437, 220, 50256, 1306, 0]
+
+
 def test_placement_takes_the_smallest_sum_of_squares():
     rng = np.random.default_rng(3)
     packer = packing.LevelPacker(16)

@@ -8,6 +8,7 @@ of one entry per fill level, so a placement costs one pass over the array.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import sys
 from array import array
@@ -30,15 +31,21 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
-    """Byte-level BPE of a text, as little-endian unsigned 32-bit ids."""
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Strings that are one token wherever they stand in a text, from a tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
+def token_encoder(ranks: bytes, added: dict[str, int]) -> Callable[[str], bytes]:
+    """Byte-level BPE of a text, split at the `added` tokens, as little-endian unsigned 32-bit ids."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    bpe = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    bpe = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=added)
 
     def encode(text: str) -> bytes:
-        ids = array("I", bpe.encode_ordinary(text))
+        ids = array("I", bpe.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -132,17 +139,18 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, size: int = 1
     pass with its own level array, so nothing is shuffled and no state grows
     with the table. Null text counts as empty and yields the end id alone;
     repeated rows are packed separately; other columns are ignored; an empty
-    table gives no rows. Sequence ids hold the partition number in their
+    table gives no rows. The JSON file of the same name beside `ranks_path`
+    lists the added tokens. Sequence ids hold the partition number in their
     upper bits, so a task that runs again gives the same ids.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = read_ranks(path)
+    ranks, added = read_ranks(path), read_added_tokens(os.path.splitext(path)[0] + ".json")
     end = np.array([end_id], "<u4").tobytes()
 
     def work(rows):
         from pyspark import TaskContext
 
-        encode = token_encoder(ranks)
+        encode = token_encoder(ranks, added)
         tokens = ((i, encode(t) + end) for i, t in rows)
         return pack_stream(tokens, size, TaskContext.get().partitionId() << 33)
 
