@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
-from tickframe.llm.phrases import phrase_report
+from tickframe.llm.passages import anchors, prefix_hashes
+from tickframe.llm.phrases import phrase_report, word_hashes
 from tickframe.llm.substrings import repeat_report
 
 SCHEMA = "doc_id long, text string, spans string, mark int, id int"
@@ -62,3 +64,13 @@ def test_matches_brute_force(spark, job, expected):
 @pytest.mark.parametrize("job", [repeat_report, phrase_report])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_common_phrase_among_very_many_words(spark):
+    # Made-up texts: four words that all share, which anchor every window around them, between words of their own.
+    common = min((f"a{i} b c d" for i in range(20_000)), key=lambda t: anchors(prefix_hashes(word_hashes(t.encode())), 4)[0])
+    own = lambda n, side: " ".join(f"{n * 18 + k:x}{side}" for k in range(9))
+    rows = [(n, f"{own(n, 'x')} {common} {own(n, 'y')}") for n in range(70_000)]
+    rows += [(70_000 + n, f"{own(n, 'x')} {common} other {n}") for n in range(3)]
+    got = phrase_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).where("n_removed > 0").collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(70_000 + n, 13) for n in range(3)]

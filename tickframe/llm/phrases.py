@@ -12,10 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .passages import equal_spans, in_blocks, merged, mixed, prefix_hashes, span_hashes, whole_texts, window_spans, without_spans
+from .passages import equal_spans, merged, mixed, prefix_hashes, span_hashes, whole_texts, window_spans, without_spans
 
 WIDTH = 13
 GRAM = 4
+#: Bytes of text that are compared at once, and windows of one anchor. Together they hold fewer words than there are letters.
+BLOCK, MOST = 1 << 20, 5_000
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -65,11 +67,33 @@ def locate_phrases(parts: list[tuple[int, bytes]], width: int = WIDTH) -> list[n
     return found
 
 
+def first_copies(rows):
+    """(row, whether a smaller id has the same text) of rows in the order of anchor and id."""
+    anchor, first = None, {}
+    for row in rows:
+        if row[0] != anchor:
+            anchor, first = row[0], {}
+        yield row, first.setdefault(row[4], row[1]) < row[1]
+
+
 def compare_parts(rows):
-    for block in in_blocks(rows, 1 << 20):
-        for (_, doc, mark, start, _), marked in zip(block, locate_phrases([(r[1], r[4]) for r in block])):
-            for a, b in window_spans(marked, WIDTH):
-                yield doc, mark, start + a, start + b
+    held, size = [], 0
+    for row, again in first_copies(rows):
+        if again:  # only the first copy is held, however many there are
+            yield *row[1:4], row[3] + len(row[4].split())
+            continue
+        if size > BLOCK and row[0] != held[-1][0]:
+            yield from compare_block(held)
+            held, size = [], 0
+        held.append(row)
+        size += len(row[4])
+    yield from compare_block(held)
+
+
+def compare_block(block):
+    for (_, doc, mark, start, _), marked in zip(block, locate_phrases([(r[1], r[4]) for r in block])):
+        for a, b in window_spans(marked, WIDTH):
+            yield doc, mark, start + a, start + b
 
 
 def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -83,7 +107,7 @@ def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = whole_texts(docs, id_col, text_col)
     spans = equal_spans(
         texts, word_hashes, cut_words, WIDTH, GRAM, settled=F.col("id") > F.col("first_id"),
-        compared=F.col("id") == F.col("first_id"), compare=compare_parts, within=False, name="repeated-phrases")
+        compared=F.col("id") == F.col("first_id"), compare=compare_parts, within=False, name="repeated-phrases", most=MOST)
 
     def work(rows):
         for doc, data, found in rows:
