@@ -74,3 +74,12 @@ def test_common_phrase_among_very_many_words(spark):
     rows += [(70_000 + n, f"{own(n, 'x')} {common} other {n}") for n in range(3)]
     got = phrase_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).where("n_removed > 0").collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(70_000 + n, 13) for n in range(3)]
+
+
+def test_different_bytes_with_equal_hashes_stay(spark):
+    # Made-up texts whose polynomial hashes agree as a whole, though their first 24 bytes differ.
+    rest = " ".join(str(i * i + 3) for i in range(100))[:176]
+    texts = ["aaacetjaclaadvaaaaaaaait" + rest, "zzpaaaamaarjaanfgqexxfaa" + rest]
+    assert len({int(prefix_hashes(np.frombuffer(t.encode(), np.uint8))[-1]) for t in texts}) == 1
+    got = repeat_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]

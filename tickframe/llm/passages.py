@@ -84,11 +84,15 @@ def anchor_runs(units: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.n
         yield low[first], mixed(span_hashes(prefix, first, end)) + end.astype(np.uint64) - first.astype(np.uint64), first + at, count, again
 
 
-RUNS = "anchor long, body long, id long, mark long, start int, count int, again boolean"
+RUNS = "anchor long, body {}, id long, mark long, start int, count int, again boolean"
 
 
-def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int, gram: int) -> DataFrame:
-    """Runs of all texts (id, mark, data), by numeric `units` of a text."""
+def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int, gram: int,
+              cut: Callable[[bytes], Callable[[int, int], bytes]] | None = None) -> DataFrame:
+    """Runs of all texts (id, mark, data), by numeric `units` of a text.
+
+    With `cut`, `body` is a 128-bit BLAKE2b digest of the run's text, on which no two texts are known to agree.
+    """
     ship_package(texts.sparkSession)
 
     def run(batches):
@@ -99,14 +103,19 @@ def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int
         def batch(held):
             cols = [np.concatenate(c) for c in zip(*held)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                cols[0].view(np.int64), cols[1].view(np.int64), cols[5], cols[6], cols[2].astype(np.int32), cols[3].astype(np.int32), cols[4])], names)
+                cols[0].view(np.int64), cols[1] if cut else cols[1].view(np.int64), cols[5], cols[6], cols[2].astype(np.int32), cols[3].astype(np.int32), cols[4])], names)
 
         held, size = [], 0
         for b in batches:
             for i in range(b.num_rows):
                 doc, mark = b.column(0)[i].as_py(), b.column(1)[i].as_py()
-                for runs in anchor_runs(units(b.column(2)[i].as_py()), width, gram):
+                data = b.column(2)[i].as_py()
+                for runs in anchor_runs(units(data), width, gram):
                     n = len(runs[0])
+                    if cut:
+                        piece, ends = cut(data), (runs[2] + runs[3] + width - 1).tolist()
+                        digests = [hashlib.blake2b(piece(s, e), digest_size=16).digest() for s, e in zip(runs[2].tolist(), ends)]
+                        runs = (runs[0], np.array(digests, object), *runs[2:])
                     held.append((*runs, np.full(n, doc), np.full(n, mark)))
                     size += n
                 if size > 50_000:
@@ -115,7 +124,7 @@ def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int
         if held:
             yield batch(held)
 
-    return texts.select("id", "mark", "data").mapInArrow(run, RUNS)
+    return texts.select("id", "mark", "data").mapInArrow(run, RUNS.format("binary" if cut else "long"))
 
 
 def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -126,7 +135,7 @@ def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Callable[[bytes], Callable[[int, int], bytes]],
                 width: int, gram: int, settled: Column, compared: Column,
-                compare: Callable[[Iterator[tuple]], Iterator[tuple]], within: bool, name: str, most: int | None = None) -> DataFrame:
+                compare: Callable[[Iterator[tuple]], Iterator[tuple]], within: bool, name: str, most: int | None = None, digests: bool = False) -> DataFrame:
     """Spans (id, mark, start, stop) in units of all windows that count as repeated.
 
     Over the runs that share an anchor, with `same` (runs of the same text),
@@ -136,12 +145,13 @@ def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Cal
     of anchor and id, and yields spans. `within`: windows of one run may repeat
     each other. Where more than `most` windows with one anchor take part, each
     window is sent by itself, with a hash of its text for an anchor, so that
-    only equal ones meet.
+    only equal ones meet. `digests`: runs count as the same text by a strong
+    digest, not by a 64-bit hash.
     """
     folder = run_dir(texts.sparkSession, name)
     body = Window.partitionBy("anchor", "body")
     met = (
-        text_runs(texts, units, width, gram).withColumn("runs", F.count("*").over(Window.partitionBy("anchor")))
+        text_runs(texts, units, width, gram, cut if digests else None).withColumn("runs", F.count("*").over(Window.partitionBy("anchor")))
         .where("runs > 1 or again" if within else "runs > 1")
         .withColumn("same", F.count("*").over(body)).withColumn("first_id", F.min("id").over(body))
         .withColumn("nth", F.row_number().over(body.orderBy("id", "mark", "start"))))

@@ -3,7 +3,8 @@
 Suffixes are merge-sorted by their first bytes up to the length in question.
 Two suffixes are compared by binary search for their common extension on
 prefix polynomial hashes, which takes a logarithmic number of steps. Equal
-neighbours in the sorted order are checked byte by byte.
+neighbours in the sorted order are checked byte by byte. Stretches that occur
+again as a whole are told by a strong digest and are not sorted.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = whole_texts(docs, id_col, text_col)
     spans = equal_spans(
         texts, lambda data: np.frombuffer(data, np.uint8), lambda data: lambda a, b: data[a:b], WIDTH, GRAM,
-        settled=F.col("same") > 1, compared=F.col("nth") == 1, compare=compare_parts, within=True, name="repeated-bytes")
+        settled=F.col("same") > 1, compared=F.col("nth") == 1, compare=compare_parts, within=True, name="repeated-bytes", digests=True)
 
     def work(rows):
         for doc, data, found in rows:
