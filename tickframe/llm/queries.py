@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact, langid, mixing, packing, phrases, quality, secrets, simhash, substrings
+from . import exact, langid, mixing, packing, phrases, quality, secrets, simhash, substrings, toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat a phrase of an earlier one."""
     return phrases.phrase_report(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, a quarter of them unseen in training."""
+    return toxicity.held_out_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
