@@ -86,7 +86,7 @@ def evidence(toxic: np.ndarray, count: np.ndarray, all_toxic: float, total: int)
 
 
 def train(samples: list[tuple[np.ndarray, float]], dim: int = 8, epochs: int = 10, rate: float = 0.3, shrink: float = 0.001,
-          shrink_factors: float = 0.1, least: float = 12.0, seed: int = 1) -> ToxicityModel:
+          shrink_factors: float = 0.03, least: float = 12.0, seed: int = 1) -> ToxicityModel:
     """Fit a model to (term hashes, label) by stochastic gradient steps scaled for each term.
 
     Texts with equal terms count once, with their mean label. Only terms whose
