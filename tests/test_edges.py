@@ -15,7 +15,7 @@ DAY = datetime.date(2021, 3, 1)
 
 
 @pytest.mark.parametrize("text, status", [
-    ("1.5\u2028", "invalid"), ("1.5\u0085", "invalid"), ("1e19", "valid"), ("1e20", "invalid"), (" 2. ", "valid"), ("NaN", "missing")])
+    ("1.5\u2028", "invalid"), ("1.5\u0085", "invalid"), ("1e19", "valid"), ("1e20", "valid"), ("1e20x", "invalid"), (" 2. ", "valid"), ("NaN", "missing")])
 def test_price_status(spark, text, status):
     assert spark.createDataFrame([(text,)], "t string").select(price_status("t")).first()[0] == status
 

@@ -99,3 +99,31 @@ def test_strict_typing_fails_on_bad_text(spark):
     for row in (("2020-01-02", "abc", "12", "9", "11", "A"), ("2020-02-30", "10", "12", "9", "11", "A")):
         with pytest.raises(Exception):
             Q.typed_quotes(lines_df(spark, [row]), strict=True).collect()
+
+
+def test_prices_of_any_size_count(spark):
+    # Made-up prices: sums that outgrow a decimal, fillers of nines, and numbers only a double holds.
+    rows = [("2020-01-02", "9e19", "1e20", "9" * 20, "1234567890.125"), ("2020-01-02", "9e19", "12.5", "9" * 20, "-0.125"),
+            ("2020-01-03", "1e300", "1e27", "-1e30", "5"), ("2020-01-03", "0", "9e26", "0", "4")]
+    lines = spark.createDataFrame(rows, "date string, open string, high string, low string, close string")
+    assert Q.price_quarantine(lines).count() == 0
+    first, second = Q.daily_series(lines).orderBy("date").collect()
+    assert [first[c] for c in ("open", "high", "low", "close")] == [9e19, 50000000000000000006.25, 1e20, 617283945.0]
+    assert str(first.high_exact) == "50000000000000000006.2500000000" and first.high_low == -49999999999999999992.75
+    assert [second[c] for c in ("open", "high", "low", "close")] == pytest.approx([5e299, 9.5e26, -5e29, 4.5]) and second.close_open == -5e299
+
+
+def test_means_equal_exact_fractions(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Decimal, localcontext
+
+    rng = random.Random(6)
+    groups = {f"2020-01-{d:02}": [f"{rng.choice(['', '-'])}{rng.randint(0, 10 ** rng.randint(1, 22))}.{rng.randint(0, 10**7)}" for _ in range(rng.randint(1, 9))]
+              for d in range(1, 29)}
+    rows = [(d, t, t, t, t) for d, ts in groups.items() for t in ts]
+    got = Q.daily_series(spark.createDataFrame(rows, "date string, open string, high string, low string, close string")).collect()
+    with localcontext() as c:
+        c.prec = 80
+        for r in got:
+            values = [Decimal(t) if abs(Decimal(t)) < 10**20 else Decimal(t) // 1 - (Decimal(t) < 0) for t in groups[r.date.isoformat()]]
+            assert r.open_exact == (sum(values) / len(values)).quantize(Decimal("1e-10"), ROUND_HALF_EVEN)

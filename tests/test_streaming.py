@@ -75,15 +75,28 @@ def test_incremental_state_can_be_read_after_each_landing_day(spark, tmp_path):
     # A stop, then new lines, one of them late for an old date; the lines of finished days are still there.
     everything = spark.createDataFrame(first + second, SCHEMA)
     SQ.run_incremental(spark, everything, target)
-    versions = VersionedTable(spark, target).versions()
+    versions = VersionedTable(spark, f"{target}/finished").versions()
     assert len(versions) == 2
     assert published(SQ.run_incremental(spark, everything, target)) == batch(first + second)
-    assert VersionedTable(spark, target).versions() == versions
+    assert VersionedTable(spark, f"{target}/finished").versions() == versions
     for day in (1, 2, 5):
         received = [r for r in first + second if r[8].day <= day]
         assert published(SQ.state_after(spark, target, datetime.date(2021, 3, day))) == batch(received)
 
 
+def test_lines_that_land_later_on_the_newest_day_still_count(spark, tmp_path):
+    import datetime
+
+    # Made-up lines: one day lands in three parts, then a later day begins.
+    line = lambda price, hour, day=3: ("2021-03-01", *[str(price)] * 4, "1", "AAA", "f", datetime.datetime(2021, 3, day, hour))
+    landed, target = [], str(tmp_path / "inc")
+    for more in ([line(10, 8)], [line(20, 9)], [], [line("9e19", 10), line("9e19", 11)], [line(5, 1, day=4)]):
+        landed += more
+        got = SQ.run_incremental(spark, spark.createDataFrame(landed, SCHEMA), target)
+        want = Q.daily_series(spark.createDataFrame(landed, SCHEMA))
+        assert Q.published(SQ.series_from_totals(got)).collect() == Q.published(want).collect()
+
+
 def test_lower_revision_never_replaces_higher(spark):
     import datetime
 

@@ -19,14 +19,20 @@ PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A valid date text: four-digit year, one- or two-digit month and day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
-# Decimal type used for exact sums of prices: 20 integer and 18 fractional digits.
+# Decimal type of a single price: 20 integer and 18 fractional digits.
 PRICE_DECIMAL = "decimal(38,18)"
 
+# Prices from LARGE on add their whole units to a sum of their own, so that no
+# sum outgrows a decimal. From HUGE on they are added as doubles.
+LARGE, HUGE = 10**9, 10**27
+
 # Decimal type of the rounded daily means (10 places); differences stay exact.
-MEAN_DECIMAL = "decimal(30,10)"
+MEAN_DECIMAL = "decimal(37,10)"
 
 MEAN_SCALE = 10
 
+_LARGEST_DOUBLE = 1.7976931348623157e308
+
 
 def ascii_trim(col: Column | str) -> Column:
     """Trim ASCII white space from both ends of a string column."""
@@ -38,21 +44,39 @@ def price_status(col: Column | str) -> Column:
     """Classify a price text as 'valid', 'missing' or 'invalid'.
 
     Missing means null, blank or NaN in any case; invalid is every other text
-    that is not a plain decimal number with an optional exponent, and any
-    number of 10^20 or more, which exact sums cannot hold.
+    that is not a plain decimal number with an optional exponent.
     """
     t = ascii_trim(col)
     return (
         F.when(t.isNull() | (t == "") | (F.lower(t) == "nan"), F.lit("missing"))
-        .when(t.rlike(PRICE_PATTERN) & t.try_cast(PRICE_DECIMAL).isNotNull(), F.lit("valid"))
+        .when(t.rlike(PRICE_PATTERN), F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
 
 
-def parse_price_decimal(col: Column | str) -> Column:
-    """Exact decimal value of a valid price text, null otherwise."""
+def exact_parts(price: Column, wide: Column, double: Column) -> Column:
+    """A price as a struct of summands: `part` (exact, small), `whole` (exact, large) and `huge` (double).
+
+    `price` is the price as PRICE_DECIMAL, null if it does not fit; `wide` the
+    same with 28 integer digits and fewer decimals. A missing price gives
+    three nulls.
+    """
+    small = F.abs(price) < LARGE
+    whole = F.floor(F.coalesce(price.cast("decimal(38,10)"), wide))
+    fits = F.abs(wide) < F.lit(str(HUGE)).cast("decimal(38,0)")
+    capped = F.greatest(F.least(double, F.lit(_LARGEST_DOUBLE)), F.lit(-_LARGEST_DOUBLE))
+    return F.struct(
+        F.when(small, price).when(price.isNotNull(), F.pmod(price, F.lit(1).cast("decimal(1,0)"))).cast("decimal(27,18)").alias("part"),
+        F.when(small, None).when(fits, whole).cast("decimal(28,0)").alias("whole"),
+        F.when(double.isNotNull() & ~F.coalesce(small | fits, F.lit(False)), capped).alias("huge"),
+    )
+
+
+def parse_price_parts(col: Column | str) -> Column:
+    """The summands of a valid price text, all null for any other text."""
     t = ascii_trim(col)
-    return F.when(t.rlike(PRICE_PATTERN), t.try_cast(PRICE_DECIMAL))
+    t = F.when(t.rlike(PRICE_PATTERN), t)
+    return exact_parts(t.try_cast(PRICE_DECIMAL), t.try_cast("decimal(38,10)"), t.try_cast("double"))
 
 
 def parse_price_double(col: Column | str) -> Column:
@@ -79,12 +103,15 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """Exact decimal mean `total / count`, rounded half-even to 10 places.
+def rounded_mean(part: Column, whole: Column, count: Column) -> Column:
+    """Exact decimal mean `(part + whole) / count`, rounded half-even to 10 places.
 
-    `total` is an exact decimal sum; the quotient is taken to 18 places
-    before the half-even rounding, which decides every exact tie correctly.
-    Null when `count` is zero.
+    `part` and `whole` are exact sums, the latter null without large prices.
+    The quotient is taken to 18 places before the half-even rounding, which
+    decides every exact tie correctly. Null when `count` is zero.
     """
-    q = total / count.cast("decimal(20,0)")
-    return F.when(count > 0, F.bround(q, MEAN_SCALE).cast(MEAN_DECIMAL))
+    n = count.cast("decimal(20,0)")
+    units = F.floor(whole / n).cast("decimal(27,0)")
+    rest = (whole - units * n).cast("decimal(19,0)") + F.coalesce(part, F.lit(0).cast("decimal(36,18)")).cast("decimal(36,18)")
+    large = units + F.bround(rest / n, MEAN_SCALE).cast("decimal(36,10)")
+    return F.when(count > 0, F.when(whole.isNull(), F.bround(part / n, MEAN_SCALE).cast(MEAN_DECIMAL)).otherwise(large.cast(MEAN_DECIMAL)))

@@ -3,7 +3,7 @@
 All aggregation is a partial + final hash aggregate keyed by (symbol, date) or
 by date alone, so a symbol with many lines per date (an index tracker sending
 snapshot bars from every feed) is combined map-side before the one shuffle.
-Prices are summed as exact decimals; the daily means are rounded half-even to
+Prices are summed as exact decimals, large ones apart; the daily means are rounded half-even to
 10 places and the spreads are taken on those rounded decimals, so labels and
 distances downstream compare exact values rather than doubles.
 """
@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.parsing import (
+    HUGE,
     MEAN_DECIMAL,
     PRICE_DECIMAL,
+    exact_parts,
     nan_to_null,
     normalise_symbol,
-    parse_price_decimal,
     parse_price_double,
+    parse_price_parts,
     parse_quote_date,
     price_status,
     rounded_mean,
@@ -36,6 +38,11 @@ SERIES_COLUMNS = ("date", "open", "high", "low", "close", "close_open", "high_lo
 EXACT = {p: f"{p}_exact" for p in (*PRICES, "close_open", "high_low")}
 
 
+def largest_mean():
+    """What any larger mean counts as wherever means are compared exactly."""
+    return F.lit(str(HUGE - 1)).cast(MEAN_DECIMAL)
+
+
 def typed_quotes(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One typed quote per landed line: symbol, date and four double prices.
 
@@ -89,13 +96,13 @@ def quote_date_map(lines: DataFrame) -> DataFrame:
 
 
 def _exact_lines(lines: DataFrame, by_symbol: bool, extra: Sequence[str] = ()) -> DataFrame:
-    """Lines with a valid date (and symbol), prices as exact decimals, and the columns `extra`."""
+    """Lines with a valid date (and symbol), prices as exact summands, and the columns `extra`."""
     require_columns(lines, REQUIRED_QUOTE_FIELDS, "quote lines")
     cols = [parse_quote_date("date").alias("date")]
     if by_symbol:
         name = F.col("name") if "name" in lines.columns else F.lit(None).cast("string")
         cols.insert(0, normalise_symbol(name).alias("symbol"))
-    cols += [parse_price_decimal(p).alias(p) for p in PRICES]
+    cols += [parse_price_parts(p).alias(p) for p in PRICES]
     out = lines.select(*cols, *extra).where(F.col("date").isNotNull())
     if by_symbol:
         out = out.where(F.col("symbol").isNotNull())
@@ -123,27 +130,26 @@ def line_sums(lines: DataFrame, by_symbol: bool = False, extra: Sequence[str] =
     return exact.groupBy(*keys, *extra).agg(*sum_aggregates())
 
 
-def sum_aggregates(prefix: str = ""):
-    """Aggregates that build the per-key totals from exact decimal price columns."""
+def sum_aggregates():
+    """Aggregates that build the per-key totals from the summands of the prices."""
     aggs = [F.count(F.lit(1)).alias("lines")]
     for p in PRICES:
-        aggs += [F.sum(f"{prefix}{p}").alias(f"{p}_sum"), F.count(f"{prefix}{p}").alias(f"{p}_n")]
+        aggs += [F.sum(f"{p}.{part}").alias(f"{p}_{part}") for part in ("part", "whole", "huge")]
+        aggs.append(F.count(F.coalesce(f"{p}.part", f"{p}.whole", f"{p}.huge")).alias(f"{p}_n"))
     return aggs
 
 
 def means_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rounded exact means and their doubles from per-key sums and counts."""
-    cols = [F.col(k) for k in keys]
+    means, doubles = [], []
     for p in PRICES:
-        cols.append(rounded_mean(F.col(f"{p}_sum"), F.col(f"{p}_n")).alias(EXACT[p]))
-    cols.append(F.col("lines"))
-    out = sums.select(*cols)
-    return out.select(
-        *keys,
-        *[F.col(EXACT[p]).cast("double").alias(p) for p in PRICES],
-        "lines",
-        *[EXACT[p] for p in PRICES],
-    )
+        huge, n = F.col(f"{p}_huge"), F.col(f"{p}_n")
+        most = F.when(huge < 0, -largest_mean()).otherwise(largest_mean())
+        means.append(F.when(huge.isNull(), rounded_mean(F.col(f"{p}_part"), F.col(f"{p}_whole"), n)).otherwise(most).alias(EXACT[p]))
+        everything = huge + F.coalesce(F.col(f"{p}_whole").cast("double"), F.lit(0.0))
+        doubles.append(F.coalesce(everything / n, F.col(EXACT[p]).cast("double")).alias(p))
+    out = sums.select("*", *means)
+    return out.select(*keys, *doubles, "lines", *[EXACT[p] for p in PRICES])
 
 
 def incomplete_dates(means: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -165,14 +171,14 @@ def series_from_means(means: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def with_spreads(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add close - open and high - low from the exact price columns."""
-    co = (F.col(EXACT["close"]) - F.col(EXACT["open"])).alias(EXACT["close_open"])
-    hl = (F.col(EXACT["high"]) - F.col(EXACT["low"])).alias(EXACT["high_low"])
-    return df.select(*keys, "date", *[EXACT[p] for p in PRICES], co, hl).select(
-        *keys,
-        "date",
-        *[F.col(EXACT[p]).cast("double").alias(p) for p in (*PRICES, "close_open", "high_low")],
-        *EXACT.values(),
-    )
+    def spread(a: str, b: str):
+        exact = F.col(EXACT[a]) - F.col(EXACT[b])
+        held = (F.abs(F.col(EXACT[a])) < largest_mean()) & (F.abs(F.col(EXACT[b])) < largest_mean())
+        name = f"{a}_{b}"
+        return exact.alias(EXACT[name]), F.when(held, exact.cast("double")).otherwise(F.col(a) - F.col(b)).alias(name)
+
+    (co_exact, co), (hl_exact, hl) = spread("close", "open"), spread("high", "low")
+    return df.select(*keys, "date", *PRICES, co, hl, *[EXACT[p] for p in PRICES], co_exact, hl_exact)
 
 
 def daily_series(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
@@ -215,8 +221,9 @@ def bars_current(bars: DataFrame) -> DataFrame:
 
 
 def _bar_price(col: str):
-    """A bar price as an exact decimal rounded half-even to 4 places."""
-    return F.bround(nan_to_null(F.col(col)).cast(PRICE_DECIMAL), 4)
+    """The summands of a bar price, rounded half-even to 4 places."""
+    price = nan_to_null(F.col(col))
+    return exact_parts(F.bround(price.try_cast(PRICE_DECIMAL), 4).cast(PRICE_DECIMAL), price.try_cast("decimal(38,10)"), price)
 
 
 def series_from_bars(current: DataFrame, by_symbol: bool = False) -> DataFrame:
@@ -227,12 +234,7 @@ def series_from_bars(current: DataFrame, by_symbol: bool = False) -> DataFrame:
     """
     keys = ["symbol", "date"] if by_symbol else ["date"]
     priced = current.select(*keys, *[_bar_price(p).alias(p) for p in PRICES])
-    aggs = [F.count(F.lit(1)).alias("lines")]
-    for p in PRICES:
-        aggs += [F.sum(p).cast(PRICE_DECIMAL).alias(f"{p}_sum"), F.count(p).alias(f"{p}_n")]
-    sums = priced.groupBy(*keys).agg(*aggs)
-    means = means_from_sums(sums, keys)
-    return series_from_means(means, keys[:-1])
+    return series_from_means(means_from_sums(priced.groupBy(*keys).agg(*sum_aggregates()), keys), keys[:-1])
 
 
 __all__ = [

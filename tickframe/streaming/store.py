@@ -52,13 +52,15 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         """The latest committed version, or None for an empty table."""
-        vs = self.versions()
-        return self.read_version(vs[-1]) if vs else None
-
-    def read_before(self, version: int) -> DataFrame | None:
-        """The latest committed version below `version`, or None."""
-        vs = [v for v in self.versions() if v < version]
-        return self.read_version(vs[-1]) if vs else None
+        return self.read_before(None)
+
+    def read_before(self, version: int | None) -> DataFrame | None:
+        """The latest committed version below `version` (None: of all), or None."""
+        numbers = [int(n[2:]) for n in self._list(self.path) if n.startswith("v=") and n[2:].isdigit()]
+        for v in sorted(numbers, reverse=True):
+            if (version is None or v < version) and self._committed_attempt(v):
+                return self.read_version(v)
+        return None
 
     def read_all(self) -> DataFrame | None:
         """The rows of all committed versions together, or None for an empty table."""
