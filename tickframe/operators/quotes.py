@@ -43,8 +43,8 @@ def largest_mean():
     return F.lit(str(HUGE - 1)).cast(MEAN_DECIMAL)
 
 
-def typed_quotes(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed quote per landed line: symbol, date and four double prices.
+def typed_quotes(lines: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed quote per landed line: symbol, date, four double prices and the columns `keep`.
 
     Invalid or missing texts become null; no line is dropped. With `strict`,
     an invalid price text or a non-null date text that is not a real day
@@ -66,6 +66,7 @@ def typed_quotes(lines: DataFrame, strict: bool = False) -> DataFrame:
         normalise_symbol(name).alias("symbol"),
         date.cast("date").alias("date"),
         *[v.cast("double").alias(p) for p, v in zip(PRICES, prices)],
+        *keep,
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import lstm as M
 from tickframe.operators import metrics as E
+from tickframe.operators import ridge
 from tickframe.operators import series as S
 from tickframe.plans.daily import scaled_split
 from tickframe.session import materialize, reuse, run_dir, table_state
@@ -86,10 +87,9 @@ def lstm_scores_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def next_close_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored model's forecast of every symbol's close on the trading day after its last one."""
-    models = stored_models(spark, data_dir)
-    base = scaled_base(spark, data_dir, True).where(F.col("value").isNotNull())
+def _next_closes(base: DataFrame, models: dict) -> DataFrame:
+    """Each model's forecast of every symbol's close after its last one, with the range of its closes."""
+    base = base.where(F.col("value").isNotNull())
     ends = base.groupBy("symbol").agg(
         F.max("pos").alias("last"), F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
         F.min("close").alias("low"), F.max("close").alias("high"))
@@ -101,8 +101,34 @@ def next_close_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
         w = w.select("symbol", F.lit("next").alias("split"), F.lit(0).cast("long").alias("pos"), "x", F.lit(0.0).alias("y"), F.lit(length).alias("window"))
         inputs = w if inputs is None else inputs.unionByName(w)
     scored = M.score(inputs, models, ["symbol"]).join(ends, "symbol")
-    return scored.select("model_id", "symbol", "last_date", "last_close", "prediction",
-                         (F.col("low") + F.col("prediction") * (F.col("high") - F.col("low"))).alias("next_close"))
+    return scored.withColumn("next_close", F.col("low") + F.col("prediction") * (F.col("high") - F.col("low")))
+
+
+def next_close_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's forecast of every symbol's close on the trading day after its last one."""
+    found = _next_closes(scaled_base(spark, data_dir, True), stored_models(spark, data_dir))
+    return found.select("model_id", "symbol", "last_date", "last_close", "prediction", "next_close")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around each stored model's next close of every symbol, and how often such ranges held later on."""
+    models = stored_models(spark, data_dir)
+    base = scaled_base(spark, data_dir, True)
+    scored = M.score(windows_for(spark, data_dir, True, [m[1] for m in models.values()], base=base), models, ["symbol"])
+    margins = E.conformal_margins(scored.where(F.col("split") == "test"), ["model_id", "symbol"])
+    reach = F.col("margin") * (F.col("high") - F.col("low"))
+    return margins.join(_next_closes(base, models), ["model_id", "symbol"]).select(
+        "model_id", "symbol", "calibrated", "checked", "margin", "coverage", "next_close",
+        (F.col("next_close") - reach).alias("low"), (F.col("next_close") + reach).alias("high"))
+
+
+def ridge_forecast_by_symbol(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """RMSE and MAE of a linear forecast per symbol and split, in the units of the LSTM's; writes models and metrics."""
+    folder = run_dir(spark, "ridge_forecast_by_symbol", out_dir)
+    windows = reuse(windows_for(spark, data_dir, True, [WINDOW]))
+    models = materialize(ridge.fit(windows.where(F.col("split") == "train"), ["symbol"], WINDOW), os.path.join(folder, "models"))
+    errors = E.forecast_errors(ridge.forecast(windows, models, ["symbol"], WINDOW), ["symbol", "split"])
+    return materialize(errors, os.path.join(folder, "metrics"))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
