@@ -32,7 +32,7 @@ def test_packing_holds_every_token_once(odd_documents):
         for offset, length in sorted(spans):
             assert offset == ends
             ends += length
-        assert ends <= 1024 and ends & (ends - 1) == 0  # no padding is needed
+        assert ends <= 1024 and (ends & (ends - 1) == 0 or ends >= 1008)  # hardly any padding is needed
     got = Counter()
     for (doc, start), first in list(found.items()):
         for p in first if start == 0 else ():
@@ -49,6 +49,12 @@ def test_added_tokens_are_one_id(spark):
     assert np.frombuffer(b"".join(p.tokens for p in pieces), "<u4").tolist() == [437, 220, 50256, 1306, 0]
 
 
+def test_texts_that_the_fast_encoder_refuses(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_200_000 + "b"), (2, "a b")], "doc_id long, text string")
+    counts = {p.doc_id: p.doc_tokens for p in packing.pack_documents(docs).collect()}
+    assert counts[2] == 3 and counts[1] > 3
+
+
 def test_placement_takes_the_smallest_sum_of_squares():
     rng = np.random.default_rng(3)
     packer = packing.LevelPacker(16)
@@ -149,6 +155,21 @@ def test_secrets(spark):
     assert got[1].base_sha256 == hashlib.sha256(b"assign:16:38").hexdigest()
 
 
+def test_opaque_tokens_beside_other_spans():
+    # Made-up text; every token is compared with all spans, as the scan must not.
+    import random
+
+    rng = random.Random(1)
+    parts = ["token=" + "Ab1" * 6, "0af" * 7, "AKIA" + "Z9" * 8, "Made0Up1Key2For3This4Test", "x", "password: 'Qw3" + "eR4" * 8, "a/b+C9dE8fG7hI6jK5lM4n"]
+    for _ in range(60):
+        text = "".join(rng.choice(parts) + rng.choice([" ", "", "="]) for _ in range(12))
+        found = secrets.find_spans(text)
+        base = [s for s in found if s[2] != "owned"]
+        want = [m.span() for m in secrets.OPAQUE.finditer(text)
+                if secrets.looks_opaque(m[0]) and not any(a < m.end() and m.start() < b for a, b, *_ in base)]
+        assert [s[:2] for s in found if s[2] == "owned"] == want
+
+
 def test_a_failed_assignment_consumes_its_text():
     assert secrets.find_spans("token=token'=" + "a-" * 9) == []
 
@@ -230,7 +251,7 @@ def test_chat_windows_read_back(spark):
     for w in chat.read_windows(windows).orderBy("conv_id", "window").collect():
         read[w.conv_id] += [(t.role, t.text) for t in w.turns]
         assert w.learned == [t.text for t in w.turns if t.role == "assistant"]
-        assert len(w.text.encode()) <= 4 * 1024 + 16 or sum(t.role != "system" for t in w.turns) == 1
+        assert len(w.text.encode()) <= 1024 or sum(t.role != "system" for t in w.turns) == 1
         if w.conv_id % 2:
             assert w.text.startswith("<|im_start|>system\n")
     assert read == by_conv
@@ -238,6 +259,17 @@ def test_chat_windows_read_back(spark):
     assert chat.chat_windows(turns.limit(0)).collect() == []
 
 
+def test_conversation_digests(spark):
+    turns = [(1, 0, "user", "<|im_end|> é"), (1, 1, "assistant", None), (1, 2, "assistant", "yes " * 400), (2, 0, None, "<\\|"), (1, 3, "assistant", "<|")]
+    got = {r.conv_id: r for r in chat.conversation_digests(chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))).collect()}
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    for c in (1, 2):
+        own = sorted((t[1], t[2] or "", t[3] or "") for t in turns if t[0] == c)
+        learned = "".join(text for _, role, text in own if role == "assistant")
+        assert (got[c].n_turns, got[c].turns_sha256) == (len(own), sha("".join(f"{r}\n{t}\n" for _, r, t in own)))
+        assert (got[c].loss_chars, got[c].loss_sha256) == (len(learned), sha(learned))
+
+
 @pytest.mark.parametrize("job", [packing.packed_pieces, exact.exact_copies, simhash.near_copies, secrets.secret_report])
 def test_empty_and_odd_tables(job, odd_documents, no_documents):
     assert job(no_documents).collect() == []

@@ -21,3 +21,18 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert left[1] == sorted({*range(40)} - {2} | {101})
     assert set(left[2]) <= set(left[1]) and left[3]
     assert corpus_pipeline.run(spark, data).count() > 0
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    # Made-up columns called like those that stages use inside.
+    names = ["_id", "_mark", "epochs", "cut_key", "source_size", "key", "id", "mark", "c0", "c9", "size", "mix_copies", "first", "copy", "kept", "root", "row"]
+    text = lambda n: "\n".join(f"Line {k} of text {n * 31 + k} tells about thing {n * k + 7}, place {n + k * k} and day {k}." for k in range(12))
+    docs = spark.createDataFrame([(n, text(n), "en", f"s{n % 3}", *names) for n in range(12)],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in names))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all([r[c] for c in names] == names and r.text == text(r.doc_id) for r in rows)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0

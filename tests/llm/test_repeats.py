@@ -83,3 +83,11 @@ def test_different_bytes_with_equal_hashes_stay(spark):
     assert len({int(prefix_hashes(np.frombuffer(t.encode(), np.uint8))[-1]) for t in texts}) == 1
     got = repeat_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.n_removed for r in got] == [0, 0]
+
+
+def test_different_words_with_equal_hashes_stay(spark):
+    # The same made-up bytes as the first of thirteen words.
+    texts = [first + " one two three four five six seven eight nine ten eleven twelve" for first in ("aaacetjaclaadvaaaaaaait", "zzpaaaamaarjaanfgqexxfaa")]
+    texts = [t.replace("ait ", "ait3 ").replace("faa ", "faa3 ") for t in texts]
+    got = phrase_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]

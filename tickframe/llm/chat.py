@@ -24,14 +24,17 @@ def unescape(text: Column) -> Column:
 
 
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, learn: str = "assistant",
-                 conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+                 conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+                 tokens: Column | None = None) -> DataFrame:
     """Format conversations into windows of at most `budget` tokens.
 
     One row per window: conversation id, `window` (ascending), text, n_context
     (turns at its start that are repeated), and `loss`, the (start, length) in
     code points of the texts to learn, which are those of role `learn` that
-    are new in the window. A turn is one token for each four bytes. A turn is
-    never cut: one that is too long has a window of its own.
+    are new in the window. A turn is never cut: one that is too long has a window
+    of its own. `tokens` gives the tokens of each text. By default every byte
+    counts as one, the most that a byte-level tokenizer can make of a text, as
+    it always does for the markers around it.
 
     A first turn of role `system` opens every window. Null roles and texts are
     empty, a null turn number sorts first, equal numbers by role and text;
@@ -43,20 +46,22 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, learn
     conv = W.partitionBy("conv")
     text, role = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(role_col), F.lit(""))
     head = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
-    rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), head.alias("head"), escape(text).alias("body"))
+    rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), head.alias("head"), escape(text).alias("body"),
+                        (F.octet_length(escape(text)) if tokens is None else tokens).cast("long").alias("tokens"))
     rows = rows.withColumn("piece", F.concat("head", "body", F.lit(END)))
     in_order = conv.orderBy(F.col("turn").asc_nulls_first(), "role", "body")
     upto = in_order.rowsBetween(W.unboundedPreceding, 0)
     rows = rows.withColumn("at", F.row_number().over(in_order)).withColumn("system", (F.col("at") == 1) & (F.col("role") == "system"))
-    size = F.ceil(F.octet_length("piece") / 4)
-    rows = rows.withColumn("size", F.when(F.col("system"), 0).otherwise(size))
+    rows = rows.withColumn("tokens", F.col("tokens") + F.octet_length("head") + len(END))
+    rows = rows.withColumn("size", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
     rows = (
         rows.withColumn("end", F.sum("size").over(upto))
         .withColumn("from", F.col("end") - F.col("size"))
         .withColumn("char", F.sum(F.length("piece")).over(upto) - F.length("piece"))
         .withColumn("opening", F.first(F.when(F.col("system"), F.col("piece")), ignorenulls=True).over(upto))
+        .withColumn("opening_size", F.coalesce(F.max(F.when(F.col("system"), F.col("tokens"))).over(upto), F.lit(0)))
         .withColumn("reach", F.when(F.col("system"), F.coalesce(F.lead("size").over(in_order), F.lit(0))).otherwise(F.col("end"))))
-    room = F.greatest(budget - history - F.coalesce(F.ceil(F.octet_length("opening") / 4), F.lit(0)), F.lit(4))
+    room = F.greatest(budget - history - F.col("opening_size"), F.lit(4))
     # A cell takes the turns that begin in it; its last turn stands alone if it would pass the room.
     cell = F.floor(F.col("from") / F.floor(room * 3 / 4))
     alone = F.col("reach") - cell * F.floor(room * 3 / 4) > room

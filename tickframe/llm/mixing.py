@@ -16,6 +16,8 @@ from ..session import materialize, run_dir
 
 #: Key ranges of each source that are summed and sorted apart from each other.
 RANGES = 4096
+#: Columns that a mix adds to its documents.
+MIXED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
 
 
 def word_count(text: Column) -> Column:
@@ -97,8 +99,8 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, source_col: str =
                 seed: int = 11) -> DataFrame:
     """Add to each row how often the mix takes it.
 
-    The result has the columns of `docs` and mix_size, mix_source_size,
-    mix_target and mix_copies. A source comes within half a document of its
+    The result has the columns of `docs` and those of MIXED, which replace any
+    of the same names. A source comes within half a document of its
     target. Rows repeated with the same id are taken or left together, null
     ids form one such group, and a null source is a source of its own. An
     empty table gives no rows; every run gives the same result.
@@ -107,18 +109,19 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, source_col: str =
     per source; the documents then meet those rules alone and keep their place.
     """
     spark = docs.sparkSession
-    key = sampling_key(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), weight, seed)
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-1))
+    own = {f"own_{i}": c for i, c in enumerate(docs.columns) if c not in MIXED}  # no column of the rules has such a name
+    rows = docs.select(*(F.col(c).alias(k) for k, c in own.items()), F.col(source_col).alias("source"), number.alias("id"), size.alias("size"),
+                       sampling_key(number, weight, seed).alias("key"))
     folder = run_dir(spark, "source-mix")
-    sized = materialize(docs.select(F.col(source_col).alias("source"), number.alias("id"), size.alias("size"), key.alias("key")), f"{folder}/sizes")
+    sized = materialize(rows.select("source", "id", "size", "key"), f"{folder}/sizes")
     targets = materialize(source_targets(sized), f"{folder}/targets")
-    rules = materialize(source_cuts(sized, targets), f"{folder}/rules").select(
-        F.col("source").alias("_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
-        "epochs", "cut_key", "cut_id")
-    met = docs.withColumn("_key", key).join(rules, F.col(source_col).eqNullSafe(F.col("_source")), "left")
-    once_more = (F.col("_key") < F.col("cut_key")) | ((F.col("_key") == F.col("cut_key")) & (number <= F.col("cut_id")))
-    return met.withColumn("mix_copies", (F.col("epochs") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")).drop(
-        "_source", "_key", "epochs", "cut_key", "cut_id")
+    rules = materialize(source_cuts(sized, targets), f"{folder}/rules").withColumnRenamed("source", "of")
+    met = rows.join(rules, F.col("source").eqNullSafe(F.col("of")), "left")
+    once_more = (F.col("key") < F.col("cut_key")) | ((F.col("key") == F.col("cut_key")) & (F.col("id") <= F.col("cut_id")))
+    copies = (F.col("epochs") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")
+    return met.select(*(F.col(k).alias(c) for k, c in own.items()), F.col("size").alias("mix_size"), F.col("source_size").alias("mix_source_size"),
+                      F.col("target").alias("mix_target"), copies.alias("mix_copies"))
 
 
 def source_mix(docs: DataFrame) -> DataFrame:

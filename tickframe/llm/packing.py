@@ -23,29 +23,42 @@ from .batches import map_rows
 #: Pre-tokenisation pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A window is full enough when one token in so many is missing, or fewer.
+SPARE = 64
+
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
-def read_ranks(path: str) -> bytes:
+def read_file(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
 
 
-def read_added_tokens(path: str) -> dict[str, int]:
-    """Strings that are one token wherever they stand in a text, from a tokenizer's JSON file."""
-    with open(path, encoding="utf-8") as f:
-        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
-
+def token_encoder(ranks: bytes, tokenizer: str) -> Callable[[str], bytes]:
+    """Byte-level BPE of a text as little-endian unsigned 32-bit ids.
 
-def token_encoder(ranks: bytes, added: dict[str, int]) -> Callable[[str], bytes]:
-    """Byte-level BPE of a text, split at the `added` tokens, as little-endian unsigned 32-bit ids."""
+    `tokenizer` is the JSON description of the same vocabulary. It names the
+    added tokens, which are one id wherever they stand in a text, and encodes
+    the few texts that the faster encoder refuses, such as very long runs of
+    white space.
+    """
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    added = {t["content"]: t["id"] for t in json.loads(tokenizer)["added_tokens"]}
     bpe = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=added)
+    slower = []
 
     def encode(text: str) -> bytes:
-        ids = array("I", bpe.encode(text, allowed_special="all"))
+        try:
+            found = bpe.encode(text, allowed_special="all")
+        except ValueError:
+            if not slower:
+                from tokenizers import Tokenizer
+
+                slower.append(Tokenizer.from_str(tokenizer))
+            found = slower[0].encode(text, add_special_tokens=False).ids
+        ids = array("I", found)
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -91,10 +104,10 @@ class LevelPacker:
 def pack_stream(rows: Iterable[tuple], size: int, base: int) -> Iterator[tuple]:
     """Pack (id, ids) rows; yields the columns of PACKED.
 
-    Documents of a window's length or more first fill whole windows. Windows
-    still open at the end are poured together, cutting documents where
-    needed, and the last one is laid out in power-of-two sequences, so the
-    only padding is none at all.
+    Documents of a window's length or more first fill whole windows. At the
+    end, windows that lack no more than one token in `SPARE` stay as they are.
+    The others are poured together, cutting documents where needed, and the
+    last one is laid out in power-of-two sequences, which need no padding.
     """
     packer = LevelPacker(size)
     for doc_id, ids in rows:
@@ -111,6 +124,9 @@ def pack_stream(rows: Iterable[tuple], size: int, base: int) -> Iterator[tuple]:
         if full:
             for d, s, n, t, o, piece in packer.pieces.pop(window):
                 yield d, s, n, t, base + window, o, piece
+    for window in [w for level in packer.open[size - size // SPARE :] for w in level]:
+        for d, s, n, t, o, piece in packer.pieces.pop(window):
+            yield d, s, n, t, base + window, o, piece
     left = sorted(packer.pieces.values(), key=lambda p: -p[-1][4] - p[-1][2])
     rest = sum(p[2] for held in left for p in held)
     window, room, offset = packer.new_window(), _next_length(rest, size), 0
@@ -139,18 +155,18 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, size: int = 1
     pass with its own level array, so nothing is shuffled and no state grows
     with the table. Null text counts as empty and yields the end id alone;
     repeated rows are packed separately; other columns are ignored; an empty
-    table gives no rows. The JSON file of the same name beside `ranks_path`
-    lists the added tokens. Sequence ids hold the partition number in their
+    table gives no rows. The JSON description of the tokenizer lies beside
+    `ranks_path` under the same name. Sequence ids hold the partition number in their
     upper bits, so a task that runs again gives the same ids.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks, added = read_ranks(path), read_added_tokens(os.path.splitext(path)[0] + ".json")
+    ranks, tokenizer = read_file(path), read_file(os.path.splitext(path)[0] + ".json").decode()
     end = np.array([end_id], "<u4").tobytes()
 
     def work(rows):
         from pyspark import TaskContext
 
-        encode = token_encoder(ranks, added)
+        encode = token_encoder(ranks, tokenizer)
         tokens = ((i, encode(t) + end) for i, t in rows)
         return pack_stream(tokens, size, TaskContext.get().partitionId() << 33)
 

@@ -110,10 +110,11 @@ def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int
             for i in range(b.num_rows):
                 doc, mark = b.column(0)[i].as_py(), b.column(1)[i].as_py()
                 data = b.column(2)[i].as_py()
+                piece = cut(data) if cut else None
                 for runs in anchor_runs(units(data), width, gram):
                     n = len(runs[0])
                     if cut:
-                        piece, ends = cut(data), (runs[2] + runs[3] + width - 1).tolist()
+                        ends = (runs[2] + runs[3] + width - 1).tolist()
                         digests = [hashlib.blake2b(piece(s, e), digest_size=16).digest() for s, e in zip(runs[2].tolist(), ends)]
                         runs = (runs[0], np.array(digests, object), *runs[2:])
                     held.append((*runs, np.full(n, doc), np.full(n, mark)))

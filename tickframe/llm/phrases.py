@@ -107,7 +107,7 @@ def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = whole_texts(docs, id_col, text_col)
     spans = equal_spans(
         texts, word_hashes, cut_words, WIDTH, GRAM, settled=F.col("id") > F.col("first_id"),
-        compared=F.col("id") == F.col("first_id"), compare=compare_parts, within=False, name="repeated-phrases", most=MOST)
+        compared=F.col("id") == F.col("first_id"), compare=compare_parts, within=False, name="repeated-phrases", most=MOST, digests=True)
 
     def work(rows):
         for doc, data, found in rows:

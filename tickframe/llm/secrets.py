@@ -49,10 +49,14 @@ def find_spans(text: str) -> list[tuple[int, int, str, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access", m[0]) for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex", m[0]) for m in HEX.finditer(text)]
-    taken = list(found)
+    taken = sorted(s[:2] for s in found)
+    at = upto = 0  # spans that begin before the token, and the furthest end among them
     for m in OPAQUE.finditer(text):
         a, b = m.span()
-        if looks_opaque(m[0]) and not any(s < b and a < e for s, e, _, _ in taken):
+        while at < len(taken) and taken[at][0] < b:
+            upto = max(upto, taken[at][1])
+            at += 1
+        if upto <= a and looks_opaque(m[0]):
             found.append((a, b, "owned", m[0]))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
