@@ -19,20 +19,27 @@ from tickframe.llm.simhash import near_groups
 from tickframe.session import materialize, run_dir
 
 
+def plain_names(docs: DataFrame) -> DataFrame:
+    """`docs` with its columns renamed to c0, c1, ..., which no helper column is called."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+
+
 def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `docs` named by `kept`: (doc_id, mark), a mark being the hash of the text. Of repeated rows one stays."""
-    names = kept.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_kept")).distinct()
-    marked = docs.withColumn("_mark", F.xxhash64("text"))
-    found = marked.join(names, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_kept")), "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id", "_mark").orderBy("doc_id"))
-    return found.withColumn("_first", first).where("_first = 1").select(docs.columns)
+    plain = plain_names(docs)
+    doc, text = (plain[plain.columns[docs.columns.index(c)]] for c in ("doc_id", "text"))
+    names = kept.select(F.col("doc_id").alias("id"), F.col("mark").alias("kept")).distinct()
+    marked = plain.select("*", doc.alias("doc"), F.xxhash64(text).alias("mark"))
+    found = marked.join(names, F.col("doc").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("kept")), "left_semi")
+    first = F.row_number().over(Window.partitionBy("doc", "mark").orderBy("doc"))
+    return found.withColumn("first", first).where("first = 1").select(plain.columns).toDF(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = fit_line_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rated = rate_quality(docs, model, {f"_{i}": F.col(c) for i, c in enumerate(docs.columns)})
-    return rated.where("kept").select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)))
+    rated = rate_quality(docs, model, {f"c{i}": F.col(c) for i, c in enumerate(docs.columns)})
+    return rated.where("kept").select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +55,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mix_sources(docs, word_count(F.col("text")), text_quality(F.col("text"))).where("mix_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+    plain = plain_names(docs)
+    doc, text, source = (plain.columns[docs.columns.index(c)] for c in ("doc_id", "text", "source"))
+    mixed = mix_sources(plain, word_count(F.col(text)), text_quality(F.col(text)), source, doc).where("mix_copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(plain.columns).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
