@@ -213,8 +213,8 @@ def train(
     value to (hidden, window, skip_first, params, seed). With params None,
     each lane draws fresh weights from `lane_seed(seed, lane key)`. `epochs`
     and `rate` are numbers or dicts keyed like `start`. Lanes of one model are
-    hashed into groups of at most about `LANES_PER_GROUP` lanes, and the lanes
-    of a group train together in one batched kernel call.
+    cut into groups of about equal work, of `LANES_PER_GROUP` lanes at most,
+    and the lanes of a group train together in one batched kernel call.
 
     Returns the lane columns, hidden, window, skip_first, params, and the
     arrays train_loss and valid_loss over epochs.
@@ -224,29 +224,25 @@ def train(
     bstart = spark.sparkContext.broadcast(start)
     first = lane_cols[0]
     rest = [c for c in lane_cols[1:]]
-    # Lanes of one model are grouped by similar window counts, so a batch
-    # wastes few masked steps. Batching shares NumPy calls (a lane-window
-    # costs about a quarter as much in a batch of 30 as alone); spreading
-    # keeps every core busy: aim for one round of groups over the cores, at
-    # most LANES_PER_GROUP lanes each.
+    # Lanes of one model with similar window counts train in one batch, which
+    # shares NumPy calls and wastes few masked steps. Every model is cut into
+    # groups of about equal work, as much as one core's share of everything.
     lanes = windows.where(F.col("split") == "train").groupBy(*lane_cols).agg(F.count(F.lit(1)).alias("_nw"))
-    if rest:
-        # Lanes never share a group across models, so pick the smallest group
-        # size whose groups over all models fit in one round of tasks.
-        per_model = [r[1] for r in lanes.groupBy(first).count().collect()]
-        cores = max(1, spark.sparkContext.defaultParallelism)
-        size = next(
-            (z for z in range(1, LANES_PER_GROUP + 1) if sum(-(-m // z) for m in per_model) <= cores),
-            LANES_PER_GROUP,
-        )
-        by_work = Window.partitionBy(first).orderBy(F.col("_nw").desc(), *[F.col(c) for c in rest])
-        lanes = lanes.withColumn("_group", F.floor((F.row_number().over(by_work) - 1) / size).cast("long"))
-    else:
-        lanes = lanes.withColumn("_group", F.lit(0).cast("long"))
+    cost = lambda model: (start[model][0] + 8) * start[model][1]  # of one window; a step has a share that its units don't change
+    work = {r[0]: (r[1] * cost(r[0]), r[2]) for r in lanes.groupBy(first).agg(F.sum("_nw"), F.count("*")).collect()}
+    share = max(sum(w for w, _ in work.values()) / max(1, spark.sparkContext.defaultParallelism), 1)
+    parts = {m: max(1, round(w / share), -(-n // LANES_PER_GROUP)) for m, (w, n) in work.items()}
+    by_work = Window.partitionBy(first).orderBy(F.col("_nw").desc(), *[F.col(c) for c in rest])
+    before = F.sum("_nw").over(by_work.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_nw")
+    part_of = F.create_map(*[F.lit(x) for item in parts.items() for x in item]) if parts else F.create_map(F.lit(0), F.lit(1))
+    in_order = F.floor(before * part_of[F.col(first)] / F.sum("_nw").over(Window.partitionBy(first)))
+    full = F.floor((F.row_number().over(by_work) - 1) / LANES_PER_GROUP)  # short series come many at a time
+    lanes = lanes.withColumn("_group", (in_order * (1 << 32) + full).cast("long"))
     # Each group gets a dense id and a task of its own: an identity
     # partitioner places group g in partition g, so no two groups share a
-    # task however few rows they have.
-    groups = sorted((r[0], r[1]) for r in lanes.select(first, "_group").distinct().collect())
+    # task however few rows they have. The largest ones start first.
+    sizes = lanes.groupBy(first, "_group").agg(F.sum("_nw")).collect()
+    groups = [(r[0], r[1]) for r in sorted(sizes, key=lambda r: (-r[2] * cost(r[0]), r[0], r[1]))]
     gid_schema = T.StructType([windows.schema[first], T.StructField("_group", T.LongType()),
                                T.StructField("_gid", T.IntegerType())])
     gids = spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(groups)], gid_schema)
