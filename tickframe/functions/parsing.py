@@ -54,29 +54,27 @@ def price_status(col: Column | str) -> Column:
     )
 
 
-def exact_parts(price: Column, wide: Column, double: Column) -> Column:
-    """A price as a struct of summands: `part` (exact, small), `whole` (exact, large) and `huge` (double).
+def exact_parts(price: Column, wide: Column, double: Column) -> dict[str, Column]:
+    """Summands of a price: `part` (exact, small), `whole` (exact, large) and `huge` (double).
 
     `price` is the price as PRICE_DECIMAL, null if it does not fit; `wide` the
     same with 28 integer digits and fewer decimals. A missing price gives
-    three nulls.
+    three nulls. `wide` and `double` are only worked out for large prices.
     """
-    small = F.abs(price) < LARGE
-    whole = F.floor(F.coalesce(price.cast("decimal(38,10)"), wide))
+    small = F.coalesce(F.abs(price) < LARGE, F.lit(False))
     fits = F.abs(wide) < F.lit(str(HUGE)).cast("decimal(38,0)")
     capped = F.greatest(F.least(double, F.lit(_LARGEST_DOUBLE)), F.lit(-_LARGEST_DOUBLE))
-    return F.struct(
-        F.when(small, price).when(price.isNotNull(), F.pmod(price, F.lit(1).cast("decimal(1,0)"))).cast("decimal(27,18)").alias("part"),
-        F.when(small, None).when(fits, whole).cast("decimal(28,0)").alias("whole"),
-        F.when(double.isNotNull() & ~F.coalesce(small | fits, F.lit(False)), capped).alias("huge"),
-    )
+    return {
+        "part": F.when(small, price).otherwise(F.pmod(price, F.lit(1).cast("decimal(1,0)"))).cast("decimal(27,18)"),
+        "whole": F.when(small, None).when(fits, F.floor(F.coalesce(price.cast("decimal(38,10)"), wide))).cast("decimal(28,0)"),
+        "huge": F.when(small | double.isNull() | F.coalesce(fits, F.lit(False)), None).otherwise(capped).cast("double"),
+    }
 
 
-def parse_price_parts(col: Column | str) -> Column:
-    """The summands of a valid price text, all null for any other text."""
+def valid_price_text(col: Column | str) -> Column:
+    """The trimmed text of a valid price, null for any other text."""
     t = ascii_trim(col)
-    t = F.when(t.rlike(PRICE_PATTERN), t)
-    return exact_parts(t.try_cast(PRICE_DECIMAL), t.try_cast("decimal(38,10)"), t.try_cast("double"))
+    return F.when(t.rlike(PRICE_PATTERN), t)
 
 
 def parse_price_double(col: Column | str) -> Column:

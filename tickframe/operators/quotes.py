@@ -23,10 +23,10 @@ from tickframe.functions.parsing import (
     nan_to_null,
     normalise_symbol,
     parse_price_double,
-    parse_price_parts,
     parse_quote_date,
     price_status,
     rounded_mean,
+    valid_price_text,
 )
 from tickframe.sources.tables import REQUIRED_QUOTE_FIELDS, require_columns
 
@@ -103,11 +103,21 @@ def _exact_lines(lines: DataFrame, by_symbol: bool, extra: Sequence[str] = ()) -
     if by_symbol:
         name = F.col("name") if "name" in lines.columns else F.lit(None).cast("string")
         cols.insert(0, normalise_symbol(name).alias("symbol"))
-    cols += [parse_price_parts(p).alias(p) for p in PRICES]
+    cols += [valid_price_text(p).alias(p) for p in PRICES]
     out = lines.select(*cols, *extra).where(F.col("date").isNotNull())
     if by_symbol:
         out = out.where(F.col("symbol").isNotNull())
-    return out
+    out = out.withColumns({f"{p}_price": F.col(p).try_cast(PRICE_DECIMAL) for p in PRICES})
+    return _with_parts(out)
+
+
+def _with_parts(priced: DataFrame) -> DataFrame:
+    """Add the summands of each price, given as `<price>` (text or double) and `<price>_price` (decimal)."""
+    parts = {}
+    for p in PRICES:
+        found = exact_parts(F.col(f"{p}_price"), F.col(p).try_cast("decimal(38,10)"), F.col(p).try_cast("double"))
+        parts |= {f"{p}_{name}": value for name, value in found.items()}
+    return priced.withColumns(parts)
 
 
 def daily_means(lines: DataFrame, by_symbol: bool = False) -> DataFrame:
@@ -135,8 +145,8 @@ def sum_aggregates():
     """Aggregates that build the per-key totals from the summands of the prices."""
     aggs = [F.count(F.lit(1)).alias("lines")]
     for p in PRICES:
-        aggs += [F.sum(f"{p}.{part}").alias(f"{p}_{part}") for part in ("part", "whole", "huge")]
-        aggs.append(F.count(F.coalesce(f"{p}.part", f"{p}.whole", f"{p}.huge")).alias(f"{p}_n"))
+        aggs += [F.sum(f"{p}_{part}").alias(f"{p}_{part}") for part in ("part", "whole", "huge")]
+        aggs.append(F.count(p).alias(f"{p}_n"))
     return aggs
 
 
@@ -221,20 +231,16 @@ def bars_current(bars: DataFrame) -> DataFrame:
     return best.select(*out)
 
 
-def _bar_price(col: str):
-    """The summands of a bar price, rounded half-even to 4 places."""
-    price = nan_to_null(F.col(col))
-    return exact_parts(F.bround(price.try_cast(PRICE_DECIMAL), 4).cast(PRICE_DECIMAL), price.try_cast("decimal(38,10)"), price)
-
-
 def series_from_bars(current: DataFrame, by_symbol: bool = False) -> DataFrame:
     """Daily series from current bars: per date (and symbol) exact means.
 
     With `by_symbol`, each symbol-date has one current bar, so its means are
-    that bar's prices.
+    that bar's prices, rounded half-even to 4 places.
     """
     keys = ["symbol", "date"] if by_symbol else ["date"]
-    priced = current.select(*keys, *[_bar_price(p).alias(p) for p in PRICES])
+    priced = current.select(*keys, *[nan_to_null(F.col(p)).alias(p) for p in PRICES]).withColumns(
+        {f"{p}_price": F.bround(F.col(p).try_cast(PRICE_DECIMAL), 4).cast(PRICE_DECIMAL) for p in PRICES})
+    priced = _with_parts(priced)
     return series_from_means(means_from_sums(priced.groupBy(*keys).agg(*sum_aggregates()), keys), keys[:-1])
 
 
