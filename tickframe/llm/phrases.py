@@ -1,23 +1,28 @@
 """Removal of repeated phrases by sharded Aho-Corasick automata.
 
-Windows of 13 words that recur in several documents are confirmed first, then
-compiled into automata, one for each block of a shard, and the text that can
-hold them streams through to find every occurrence. Text goes to the shard of
-its anchors, so no document meets all automata.
+Phrases that recur are confirmed by counting over the whole corpus. Each shard
+of documents gets the confirmed phrases that may occur in it, compiles them
+into automata, and streams its texts through them to find every occurrence.
+A phrase goes to a shard once, however many documents there hold it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .passages import equal_spans, merged, mixed, prefix_hashes, span_hashes, whole_texts, window_spans, without_spans
+from ..session import materialize, run_dir
+from .batches import map_rows
+from .passages import mixed, prefix_hashes, span_hashes, text_runs, whole_texts
 
 WIDTH = 13
 GRAM = 4
-#: Bytes of text that are compared at once, and windows of one anchor. Together they hold fewer words than there are letters.
-BLOCK, MOST = 1 << 20, 5_000
+#: Windows of the documents of one shard, or so, which bounds the memory of its automata.
+SHARD = 1_000_000
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -34,66 +39,96 @@ def cut_words(data: bytes):
     return lambda a, b: b" ".join(words[a:b])
 
 
-def locate_phrases(parts: list[tuple[int, bytes]], width: int = WIDTH) -> list[np.ndarray]:
-    """For each (document id, text), which windows of `width` words also start in a text with a smaller id.
+class Phrases:
+    """Phrases with the smallest id of a document that holds them, found in any text in one pass.
+
+    Each word becomes three letters of three alphabets, so that phrases match
+    at whole words only and no state of the automaton has many followers.
+    """
+
+    def __init__(self):
+        import ahocorasick
+
+        self.codes, self.automaton = {}, ahocorasick.Automaton()
+
+    def add(self, words: list[bytes], owner: int) -> None:
+        codes = self.codes
+        text = "".join([codes.get(w) or codes.setdefault(w, code(len(codes))) for w in words])
+        if self.automaton.get(text, (owner + 1,))[0] > owner:
+            self.automaton.add_word(text, (owner, len(words)))
+
+    def repeated(self, words: list[bytes], doc: int) -> list[tuple[int, int]]:
+        """Spans of the words covered by phrases that a document with a smaller id holds."""
+        if not self.codes:
+            return []
+        text = "".join([self.codes.get(w, "\x01\x01\x01") for w in words])
+        found = [(end // 3 + 1 - size, end // 3 + 1) for end, (owner, size) in self.automaton.iter(text) if owner < doc]
+        depth = np.zeros(len(words) + 1, np.int64)
+        np.add.at(depth, np.array([a for a, _ in found], np.int64), 1)
+        np.add.at(depth, np.array([b for _, b in found], np.int64), -1)
+        edge = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(depth) > 0]).astype(np.int8)))
+        return list(zip(edge[::2].tolist(), edge[1::2].tolist()))
+
+
+def code(n: int) -> str:
+    """Three letters for the n-th word."""
+    return chr(2 + n % 100) + chr(102 + n // 100 % 100) + chr(202 + n // 10_000)
+
+
+def recurring_runs(texts: DataFrame, folder: str) -> DataFrame:
+    """Runs (anchor, body, id, mark, start, count) whose anchor several documents hold.
+
+    `first` is the smallest id with the anchor; `varied` tells that its runs differ in their text.
+    """
+    runs = text_runs(texts, word_hashes, WIDTH, GRAM, cut_words).withColumn("body", F.xxhash64("body")).drop("again")
+    runs = materialize(runs, f"{folder}/runs")
+    shared = runs.groupBy("anchor").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), (F.min("body") < F.max("body")).alias("varied")).where("first < last")
+    return materialize(runs.join(shared.drop("last"), "anchor"), f"{folder}/shared")
+
+
+def confirmed_phrases(texts: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
+    """The text of each different run with the parts of it that recur: (anchor, body, data, parts).
 
-    Each word becomes one letter, so an automaton reads a word in a step.
+    A part is `count` windows from window `at` on; `owner` is the smallest id
+    that holds them. Where all runs of an anchor are equal, the run recurs as
+    a whole. Elsewhere its windows are counted one by one, over all runs, by a
+    128-bit digest.
     """
-    import ahocorasick
-
-    letters: dict[bytes, str] = {}
-
-    def letter(word: bytes) -> str:
-        n = len(letters) + 1
-        return letters.setdefault(word, chr(n if n < 0xD800 else n + 0x800))
-
-    read = ["".join([letters.get(w) or letter(w) for w in part.split()]) for _, part in parts]
-    first: dict[str, int] = {}
-    recurring = set()
-    for (doc, _), text in sorted(zip(parts, read), key=lambda p: p[0][0]):
-        for i in range(len(text) - width + 1):
-            phrase = text[i : i + width]
-            if first.setdefault(phrase, doc) < doc:
-                recurring.add(phrase)
-    found = [np.zeros(max(len(t) - width + 1, 0), bool) for t in read]
-    if recurring:
-        automaton = ahocorasick.Automaton()
-        for phrase in recurring:
-            automaton.add_word(phrase, first[phrase])
-        automaton.make_automaton()
-        for (doc, _), text, marks in zip(parts, read, found):
-            at = [end - width + 1 for end, owner in automaton.iter(text) if owner < doc]
-            marks[at] = True
-    return found
-
-
-def first_copies(rows):
-    """(row, whether a smaller id has the same text) of rows in the order of anchor and id."""
-    anchor, first = None, {}
-    for row in rows:
-        if row[0] != anchor:
-            anchor, first = row[0], {}
-        yield row, first.setdefault(row[4], row[1]) < row[1]
-
-
-def compare_parts(rows):
-    held, size = [], 0
-    for row, again in first_copies(rows):
-        if again:  # only the first copy is held, however many there are
-            yield *row[1:4], row[3] + len(row[4].split())
-            continue
-        if size > BLOCK and row[0] != held[-1][0]:
-            yield from compare_block(held)
-            held, size = [], 0
-        held.append(row)
-        size += len(row[4])
-    yield from compare_block(held)
-
-
-def compare_block(block):
-    for (_, doc, mark, start, _), marked in zip(block, locate_phrases([(r[1], r[4]) for r in block])):
-        for a, b in window_spans(marked, WIDTH):
-            yield doc, mark, start + a, start + b
+    bodies = runs.groupBy("anchor", "body").agg(
+        F.min(F.struct("id", "mark", "start", "count", "varied")).alias("at"), F.max("id").alias("last"))
+    asked = bodies.groupBy("at.id", "at.mark").agg(
+        F.collect_list(F.struct("anchor", "body", "last", "at.start", "at.count", "at.varied")).alias("asked"))
+
+    def cut(rows):
+        for doc, data, wanted in rows:
+            piece = cut_words(data)
+            for w in wanted:
+                start, stop = w["start"], w["start"] + w["count"]
+                windows = [hashlib.blake2b(piece(i, i + WIDTH), digest_size=16).digest() for i in range(start, stop)] if w["varied"] else None
+                yield w["anchor"], w["body"], doc, w["last"], w["count"], piece(start, stop + WIDTH - 1), windows
+
+    found = map_rows(texts.join(asked, ["id", "mark"]), [F.col(c) for c in ("id", "data", "asked")], cut,
+                     "anchor long, body long, owner long, last long, count int, data binary, windows array<binary>")
+    found = materialize(found, f"{folder}/phrases")
+    windows = found.select("anchor", "body", "owner", "last", F.posexplode("windows").alias("at", "window"))
+    owners = windows.groupBy("window").agg(F.min("owner").alias("owner"), F.max("last").alias("last")).where("owner < last")
+    part = lambda at, count: F.struct(at.alias("at"), count.alias("count"), F.col("owner"))
+    parts = windows.drop("owner", "last").join(owners, "window").groupBy("anchor", "body").agg(
+        F.array_sort(F.collect_set(part(F.col("at"), F.lit(1)))).alias("parts"))
+    whole = found.where("windows is null").select("anchor", "body", "data", F.array(part(F.lit(0), F.col("count"))).alias("parts"))
+    return whole.union(found.where("windows is not null").select("anchor", "body", "data").join(parts, ["anchor", "body"])).distinct()
+
+
+def joined(parts: list) -> list[tuple[int, int, int]]:
+    """(first word, end, owner) of parts in order, neighbours of one owner as one phrase."""
+    out: list[list[int]] = []
+    for p in parts:
+        if out and out[-1][2] == p["owner"] and out[-1][1] == p["at"]:
+            out[-1][1] += p["count"]
+        else:
+            out.append([p["at"], p["at"] + p["count"], p["owner"]])
+    return [(a, b + WIDTH - 1, owner) for a, b, owner in out]
 
 
 def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,18 +140,35 @@ def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as the largest; rows with equal ids never remove from each other.
     """
     texts = whole_texts(docs, id_col, text_col)
-    spans = equal_spans(
-        texts, word_hashes, cut_words, WIDTH, GRAM, settled=F.col("id") > F.col("first_id"),
-        compared=F.col("id") == F.col("first_id"), compare=compare_parts, within=False, name="repeated-phrases", most=MOST, digests=True)
-
-    def work(rows):
-        for doc, data, found in rows:
-            words, gone = data.split(), merged(found)
-            edges = [0, *(x for s in gone for x in s), len(words)]
-            kept = b" ".join([w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]])
-            yield None if doc == (1 << 63) - 1 else doc, len(words), [{"start": a, "stop": b} for a, b in gone], kept
-
-    return without_spans(texts, spans, work, "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, kept binary").withColumnRenamed("doc_id", id_col)
+    folder = run_dir(docs.sparkSession, "repeated-phrases")
+    runs = recurring_runs(texts, folder)
+    phrases = confirmed_phrases(texts, runs, folder)
+    windows = docs.sparkSession.read.parquet(f"{folder}/runs").agg(F.sum("count")).first()[0] or 0
+    shard = F.pmod(F.xxhash64("id", "mark"), F.lit(windows // SHARD + 1)).alias("shard")
+    routes = runs.where("id > first").select("anchor", "body", shard).distinct()
+    sent = routes.join(phrases, ["anchor", "body"]).select("shard", F.lit(None).cast("long").alias("id"), "data", "parts")
+    both = sent.unionByName(texts.select(shard, "id", "data"), allowMissingColumns=True)
+    both = both.repartition("shard").sortWithinPartitions("shard", F.col("id").isNotNull())
+
+    def stream(rows):
+        for _, group in itertools.groupby(rows, key=lambda r: r[0]):
+            known, ready = Phrases(), False
+            for _, doc, data, parts in group:
+                words = data.split()
+                if doc is None:
+                    for a, b, owner in joined(parts):
+                        known.add(words[a:b], owner)
+                    continue
+                if known.codes and not ready:
+                    known.automaton.make_automaton()
+                    ready = True
+                gone = known.repeated(words, doc)
+                edges = [0, *(x for s in gone for x in s), len(words)]
+                kept = b" ".join([w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]])
+                yield None if doc == (1 << 63) - 1 else doc, len(words), [{"start": a, "stop": b} for a, b in gone], kept
+
+    return map_rows(both, [F.col(c) for c in ("shard", "id", "data", "parts")], stream,
+                    "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, kept binary").withColumnRenamed("doc_id", id_col)
 
 
 def phrase_report(docs: DataFrame) -> DataFrame:
