@@ -12,7 +12,7 @@ import hashlib
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, run_dir
@@ -21,8 +21,8 @@ from .passages import mixed, prefix_hashes, span_hashes, text_runs, whole_texts
 
 WIDTH = 13
 GRAM = 4
-#: Windows of the documents of one shard, or so, which bounds the memory of its automata.
-SHARD = 1_000_000
+#: Windows in one shard that may recur, or so, which bounds the memory of its automata.
+SHARD = 250_000
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -78,13 +78,17 @@ def code(n: int) -> str:
 def recurring_runs(texts: DataFrame, folder: str) -> DataFrame:
     """Runs (anchor, body, id, mark, start, count) whose anchor several documents hold.
 
-    `first` is the smallest id with the anchor; `varied` tells that its runs differ in their text.
+    `first` is the smallest id with the anchor, `last` the largest with the
+    run's text, and one run of each text is marked `leads`; `varied` tells
+    that the anchor's runs differ in their text.
     """
     runs = text_runs(texts, word_hashes, WIDTH, GRAM, cut_words).withColumn("body", F.xxhash64("body")).drop("again")
-    runs = materialize(runs, f"{folder}/runs")
-    shared = runs.groupBy("anchor").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), (F.min("body") < F.max("body")).alias("varied")).where("first < last")
-    return materialize(runs.join(shared.drop("last"), "anchor"), f"{folder}/shared")
+    anchor, body = Window.partitionBy("anchor"), Window.partitionBy("anchor", "body")
+    met = (
+        runs.withColumns({"first": F.min("id").over(anchor), "top": F.max("id").over(anchor), "varied": F.min("body").over(anchor) < F.max("body").over(anchor)})
+        .where("first < top").drop("top")
+        .withColumns({"last": F.max("id").over(body), "leads": F.row_number().over(body.orderBy("id", "mark", "start")) == 1}))
+    return materialize(met, f"{folder}/runs")
 
 
 def confirmed_phrases(texts: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
@@ -95,10 +99,8 @@ def confirmed_phrases(texts: DataFrame, runs: DataFrame, folder: str) -> DataFra
     a whole. Elsewhere its windows are counted one by one, over all runs, by a
     128-bit digest.
     """
-    bodies = runs.groupBy("anchor", "body").agg(
-        F.min(F.struct("id", "mark", "start", "count", "varied")).alias("at"), F.max("id").alias("last"))
-    asked = bodies.groupBy("at.id", "at.mark").agg(
-        F.collect_list(F.struct("anchor", "body", "last", "at.start", "at.count", "at.varied")).alias("asked"))
+    asked = runs.where("leads").groupBy("id", "mark").agg(
+        F.collect_list(F.struct("anchor", "body", "last", "start", "count", "varied")).alias("asked"))
 
     def cut(rows):
         for doc, data, wanted in rows:
@@ -143,7 +145,7 @@ def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = run_dir(docs.sparkSession, "repeated-phrases")
     runs = recurring_runs(texts, folder)
     phrases = confirmed_phrases(texts, runs, folder)
-    windows = docs.sparkSession.read.parquet(f"{folder}/runs").agg(F.sum("count")).first()[0] or 0
+    windows = runs.agg(F.sum("count")).first()[0] or 0
     shard = F.pmod(F.xxhash64("id", "mark"), F.lit(windows // SHARD + 1)).alias("shard")
     routes = runs.where("id > first").select("anchor", "body", shard).distinct()
     sent = routes.join(phrases, ["anchor", "body"]).select("shard", F.lit(None).cast("long").alias("id"), "data", "parts")
