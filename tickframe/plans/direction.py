@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import knn as K
 from tickframe.operators import quotes as Q
 from tickframe.operators import series as S
+from tickframe.operators.strategy import strategy_returns
 from tickframe.plans.daily import load_current_bars, series_by_symbol, series_of_all
 from tickframe.session import materialize, reuse, run_dir
 from tickframe.sources.tables import read_run_settings, table_path
@@ -116,6 +117,11 @@ def direction_walk_forward_by_symbol(spark: SparkSession, data_dir: str) -> Data
     return K.walk_forward(labelled, "symbol")
 
 
+def direction_strategy_returns_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each symbol would have earned by buying at the open of days predicted up, next to buying at every open."""
+    return strategy_returns(S.direction_labels(series_by_symbol(spark, data_dir), ["symbol"]), "symbol")
+
+
 def approx_knn_direction_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol accuracy with the cheaper rank-window neighbour search."""
     return score(series_by_symbol(spark, data_dir), ["symbol"], method="rank_window")
