@@ -136,7 +136,7 @@ def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Callable[[bytes], Callable[[int, int], bytes]],
                 width: int, gram: int, settled: Column, compared: Column,
-                compare: Callable[[Iterator[tuple]], Iterator[tuple]], within: bool, name: str, most: int | None = None, digests: bool = False) -> DataFrame:
+                compare: Callable[[Iterator[tuple]], Iterator[tuple]], within: bool, name: str, digests: bool = False) -> DataFrame:
     """Spans (id, mark, start, stop) in units of all windows that count as repeated.
 
     Over the runs that share an anchor, with `same` (runs of the same text),
@@ -144,10 +144,8 @@ def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Cal
     says which are repeated as a whole and `compared` which take part, by their
     text, in `compare`: that gets (anchor, id, mark, start, text) in the order
     of anchor and id, and yields spans. `within`: windows of one run may repeat
-    each other. Where more than `most` windows with one anchor take part, each
-    window is sent by itself, with a hash of its text for an anchor, so that
-    only equal ones meet. `digests`: runs count as the same text by a strong
-    digest, not by a 64-bit hash.
+    each other. `digests`: runs count as the same text by a strong digest, not
+    by a 64-bit hash.
     """
     folder = run_dir(texts.sparkSession, name)
     body = Window.partitionBy("anchor", "body")
@@ -157,22 +155,15 @@ def equal_spans(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Cal
         .withColumn("same", F.count("*").over(body)).withColumn("first_id", F.min("id").over(body))
         .withColumn("nth", F.row_number().over(body.orderBy("id", "mark", "start"))))
     open_ = compared & ((F.col("runs") > F.col("same")) | (F.col("again") & F.lit(within)))
-    met = met.withColumn("settled", settled).withColumn("open", open_)
-    asking = F.sum(F.when(F.col("open"), F.col("count"))).over(Window.partitionBy("anchor"))
-    met = met.withColumn("dealt", F.lit(False) if most is None else F.coalesce(asking > most, F.lit(False))).where("settled or open")
-    met = materialize(met.select("anchor", "id", "mark", "start", "count", "settled", "open", "dealt"), f"{folder}/runs")
-    asked = met.where("open").groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "start", "count", "dealt")).alias("asked"))
+    met = met.withColumn("settled", settled).withColumn("open", open_).where("settled or open")
+    met = materialize(met.select("anchor", "id", "mark", "start", "count", "settled", "open"), f"{folder}/runs")
+    asked = met.where("open").groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("asked"))
 
     def segments(rows):
         for doc, mark, data, wanted in rows:
             piece = cut(data)
             for w in wanted:
-                if not w["dealt"]:
-                    yield w["anchor"], doc, mark, w["start"], piece(w["start"], w["start"] + w["count"] + width - 1)
-                    continue
-                for at in range(w["start"], w["start"] + w["count"]):
-                    part = piece(at, at + width)
-                    yield int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "big", signed=True), doc, mark, at, part
+                yield w["anchor"], doc, mark, w["start"], piece(w["start"], w["start"] + w["count"] + width - 1)
 
     sent = map_rows(texts.join(asked, ["id", "mark"]), [F.col(c) for c in ("id", "mark", "data", "asked")], segments,
                     "anchor long, id long, mark long, start int, part binary")
