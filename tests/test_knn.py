@@ -104,3 +104,27 @@ def test_one_feature_plan_has_no_cross_join(spark):
     train = frame(spark, TRAIN)
     plan = K.knn_1d(train, train, [], 3)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.sampled_from([0, 1, 2, 3, 5, 8, 10**17]), min_size=1, max_size=25),
+    st.lists(st.integers(-2, 9), min_size=1, max_size=10),
+    st.integers(1, 6),
+)
+def test_neighbours_in_keyed_series_equal_brute_force(spark, train_vals, query_vals, k):
+    train = [(i, v, i % 2, "A") for i, v in enumerate(train_vals)]
+    queries = [(1000 + i, v, 0, "A") for i, v in enumerate(query_vals)]
+    got = {}
+    for r in K.knn_1d(frame(spark, queries, True), frame(spark, train, True), ["symbol"], k).collect():
+        got.setdefault((r.date - D0).days, []).append(r)
+        assert r.neighbor_label == (r.neighbor_date - D0).days % 2
+    assert {q: ids(v) for q, v in got.items()} == brute(queries, train, k, lambda a, b: abs(a[1] - b[1]))
+
+
+def test_votes_in_keyed_series_shuffle_each_row_once(spark):
+    d = frame(spark, [(i, i % 5, i % 2, "AB"[i % 2]) for i in range(40)], True).withColumn("split", F.lit("train"))
+    votes = K.knn_vote(K.nearest_lists(d, ["symbol"], 3, carry=["split"]), ["symbol"], ["split"])
+    plan = votes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert votes.count() == 40 and votes.where("neighbors <> 3").count() == 0
