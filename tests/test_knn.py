@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickframe.operators import knn as K
+from tickframe.plans import direction
 
 D0 = datetime.date(2020, 1, 1)
 
@@ -128,3 +129,13 @@ def test_votes_in_keyed_series_shuffle_each_row_once(spark):
     plan = votes._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert votes.count() == 40 and votes.where("neighbors <> 3").count() == 0
+
+
+def test_settings_of_a_series_stay_in_its_task(spark):
+    series = frame(spark, [(i, i % 5, 0, "AB"[i % 2]) for i in range(40)], True).withColumn("close_open_exact", F.lit(1).cast("decimal(38,10)"))
+    runs = F.broadcast(spark.createDataFrame([(1, 3, 0.2, 23), (2, 1, 0.5, 7)], "setting_id long, k int, test_size double, split_seed int"))
+    found = direction._sweep(series, runs, ["symbol"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(symbol") == 1 and "hashpartitioning(setting_id#" in plan
+    assert {(r.setting_id, r.split): r.total for r in found.where("symbol = 'A'").collect()} == {
+        (1, "test"): 4, (1, "train"): 16, (2, "test"): 10, (2, "train"): 10}
