@@ -139,3 +139,14 @@ def test_settings_of_a_series_stay_in_its_task(spark):
     assert plan.count("hashpartitioning(symbol") == 1 and "hashpartitioning(setting_id#" in plan
     assert {(r.setting_id, r.split): r.total for r in found.where("symbol = 'A'").collect()} == {
         (1, "test"): 4, (1, "train"): 16, (2, "test"): 10, (2, "train"): 10}
+
+
+def series_of(spark, n=40):
+    d = frame(spark, [(i, i * 7 % 10, 0, "AB"[i % 2]) for i in range(n)], True)
+    return d.withColumn("close_open_exact", (F.dayofmonth("date") % 2 - 1).cast("decimal(38,10)"))
+
+
+def test_accuracy_by_symbol_joins_no_candidates(spark):
+    found = direction.score(series_of(spark), ["symbol"])
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.symbol, r.split): r.total for r in found.collect()} == {(s, p): n for s in "AB" for p, n in (("test", 4), ("train", 16))}
