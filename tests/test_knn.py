@@ -150,3 +150,12 @@ def test_accuracy_by_symbol_joins_no_candidates(spark):
     found = direction.score(series_of(spark), ["symbol"])
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.symbol, r.split): r.total for r in found.collect()} == {(s, p): n for s in "AB" for p, n in (("test", 4), ("train", 16))}
+
+
+def test_rank_window_in_keyed_series_equals_that_of_one_series(spark):
+    train = [(i, i % 5, i % 2, "A") for i in range(30)]
+    queries = [(100 + i, i % 7, 0, "A") for i in range(20)]
+    show = lambda d: sorted(map(tuple, d.select("date", "rank", "neighbor_date", "distance", "neighbor_label").collect()))
+    keyed = K.knn_rank_window(frame(spark, queries, True), frame(spark, train, True), ["symbol"], 3)
+    assert "Join" not in keyed._jdf.queryExecution().executedPlan().toString()
+    assert show(keyed) == show(K.knn_rank_window(frame(spark, queries), frame(spark, train), [], 3))
