@@ -159,3 +159,10 @@ def test_rank_window_in_keyed_series_equals_that_of_one_series(spark):
     keyed = K.knn_rank_window(frame(spark, queries, True), frame(spark, train, True), ["symbol"], 3)
     assert "Join" not in keyed._jdf.queryExecution().executedPlan().toString()
     assert show(keyed) == show(K.knn_rank_window(frame(spark, queries), frame(spark, train), [], 3))
+
+
+def test_neighbours_by_symbol_need_one_shuffle_by_symbol(spark):
+    found = direction.neighbors(direction.labelled_split(series_of(spark), ["symbol"]), ["symbol"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert found.count() == 40 * 7 and found.where("neighbor_date = date and distance <> 0").count() == 0
