@@ -165,3 +165,15 @@ def test_sharded_training_averages_shard_models(spark):
     assert np.allclose(got.params, (5 * a + 9 * b) / 14, atol=1e-12)
     assert got.valid_loss is None
     assert M.train_in_shards(train.limit(0), start, 1, 0.05).collect() == []
+
+
+def test_batched_training_with_closed_gates_equals_that_of_each_lane():
+    rng = np.random.default_rng(8)
+    p = np.stack([K.init_params(3, rng) for _ in range(2)])
+    p[0, 48:60] = -2000.0
+    x, y = rng.random((2, 7, 5)), rng.random((2, 7))
+    with np.errstate(all="raise", under="ignore"):
+        after, loss, _ = K.sgd_epochs(p, 3, x, y, np.array([7, 7]), True, 3, 0.1)
+    for b in range(2):
+        alone, alone_loss, _ = K.sgd_epochs_single(p[b], 3, x[b], y[b], True, 3, 0.1)
+        assert np.allclose(after[b], alone, rtol=0, atol=1e-11) and np.allclose(loss[:, b], alone_loss)
