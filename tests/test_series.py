@@ -97,3 +97,17 @@ def test_bucketed_and_windowed_ranks_agree(spark):
     d = running_count(df, keys, month_bucket("date"), [F.col("date")], "flag", "seen", bucketed=True)
     assert sorted(map(tuple, c.select("symbol", "date", "seen").collect())) == sorted(
         map(tuple, d.select("symbol", "date", "seen").collect()))
+
+
+def test_windows_carry_the_date_and_close_they_forecast(spark):
+    from tickframe.operators import metrics as E
+
+    rows = [("A", i, f"2024-01-{i + 1:02d}", float(i), i / 20, "train" if i < 15 else "test") for i in range(20)]
+    base = spark.createDataFrame(rows, "symbol string, pos long, date string, close double, value double, split string")
+    lengths = spark.createDataFrame([(1, 3)], "model_id long, window int")
+    plain = S.sliding_windows(base, ["symbol"], 3, 1).selectExpr("1L model_id", "symbol", "pos")
+    carried = S.sliding_windows(base, ["symbol"], 3, 1, targets={"target_date": "date", "actual_close": "close"}).withColumn("model_id", F.lit(1))
+    found = E.forecast_vs_actual(carried, base, lengths, ["symbol"])
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    show = lambda d: sorted(map(tuple, d.select("pos", "target_date", "actual_close").collect()))
+    assert show(found) == show(E.forecast_vs_actual(plain, base, lengths, ["symbol"])) and len(show(found)) == 14
