@@ -65,3 +65,10 @@ def test_forecast_pipeline_writes_what_it_reports(spark, sf_small, tmp_path, mon
     for split, r in reported.items():
         off = np.array([p.y - p.prediction for p in predictions if p.split == split])
         assert (r.windows, r.rmse, r.mae) == (len(off), pytest.approx(np.sqrt((off**2).mean())), pytest.approx(np.abs(off).mean()))
+
+
+def test_all_symbols_train_in_several_shards_of_many_steps():
+    assert forecast.shard_plan(0) == (1, 1) and forecast.shard_plan(1500) == (2, 11)
+    for n in (20_000, 200_000, 2_000_000):
+        shards, group = forecast.shard_plan(n)
+        assert shards >= 8 and n / shards / group >= 60 and group >= 32

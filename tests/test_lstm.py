@@ -167,6 +167,31 @@ def test_sharded_training_averages_shard_models(spark):
     assert M.train_in_shards(train.limit(0), start, 1, 0.05).collect() == []
 
 
+def test_sharded_training_in_groups_follows_their_mean_gradient(spark):
+    w, rows = windows_df(spark, n=20)
+    train = w.where("split = 'train'").withColumn("shard", (F.col("pos") >= 5).cast("int"))
+    got = M.train_in_shards(train, (3, 4, True, pinned(3), None), 1, 0.05, group=4).orderBy("epoch").collect()[-1]
+    x, y = np.array([row[2] for row in rows[:14]]), np.array([row[3] for row in rows[:14]])
+    ends, loss = [], 0.0
+    for groups in ((range(0, 4), range(4, 5)), (range(5, 9), range(9, 13), range(13, 14))):
+        p = pinned(3)
+        for group in groups:
+            each = [K.loss_and_gradient(p, 3, x[[i]], y[[i]], True) for i in group]
+            loss += sum(e[0] for e in each)
+            p = p - 0.05 * np.mean([e[1] for e in each], axis=0)
+        ends.append(p)
+    assert np.allclose(got.params, (5 * ends[0] + 9 * ends[1]) / 14, atol=1e-12)
+    assert got.train_loss == pytest.approx(loss)
+
+
+def test_predictions_do_not_depend_on_how_many_windows_are_given():
+    x = np.random.default_rng(3).random((1100, 6))
+    for skip in (True, False):
+        alone = [K.predict(pinned(3), 3, x[[i]], skip)[0] for i in (0, 511, 512, 1099)]
+        assert np.allclose(K.predict(pinned(3), 3, x, skip)[[0, 511, 512, 1099]], alone, atol=1e-12)
+    assert len(K.predict(pinned(3), 3, x[:0], True)) == 0
+
+
 def test_batched_training_with_closed_gates_equals_that_of_each_lane():
     rng = np.random.default_rng(8)
     p = np.stack([K.init_params(3, rng) for _ in range(2)])
