@@ -2,6 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from tickframe.operators import quotes as Q
 from tickframe.operators import series as S
 
 
@@ -111,3 +112,14 @@ def test_windows_carry_the_date_and_close_they_forecast(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     show = lambda d: sorted(map(tuple, d.select("pos", "target_date", "actual_close").collect()))
     assert show(found) == show(E.forecast_vs_actual(plain, base, lengths, ["symbol"])) and len(show(found)) == 14
+
+
+def test_tasks_that_sum_lines_by_symbol_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(Q, "LINES_PER_TASK", 10)
+    day = lambda i: f"2021-{1 + i % 12}-{1 + i % 28}"
+    for n in (100, 300):
+        rows = [(day(i), "1", "2", "1", f"{i}", f"s{i % 7}") for i in range(n)]
+        lines = spark.createDataFrame(rows, "date string, open string, high string, low string, close string, name string")
+        sums = Q.line_sums(lines, True)
+        assert sums.rdd.getNumPartitions() == n // 10
+        assert sums.agg(F.sum("lines"), F.sum("close_part")).first() == (n, n * (n - 1) // 2)

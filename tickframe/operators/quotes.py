@@ -1,8 +1,10 @@
 """From landed quote lines and vendor bars to clean daily price series.
 
-All aggregation is a partial + final hash aggregate keyed by (symbol, date) or
-by date alone, so a symbol with many lines per date (an index tracker sending
-snapshot bars from every feed) is combined map-side before the one shuffle.
+Lines are summed by date alone in a partial and a final aggregate. By symbol and
+date they hardly combine before the shuffle, so each line goes to the task of
+its symbol and date, and there are as many tasks as the lines need: memory
+stays the same as tables grow, and a symbol with many lines (an index tracker
+sending snapshot bars from every feed) is spread by its dates.
 Prices are summed as exact decimals, large ones apart; the daily means are rounded half-even to
 10 places and the spreads are taken on those rounded decimals, so labels and
 distances downstream compare exact values rather than doubles.
@@ -34,6 +36,9 @@ PRICES = ("open", "high", "low", "close")
 
 SERIES_COLUMNS = ("date", "open", "high", "low", "close", "close_open", "high_low")
 
+# Lines summed by one task per symbol and date: totals take up to 1.2 KB for each of those.
+LINES_PER_TASK = 250_000
+
 # Exact decimal twins of the series prices carried for exact comparisons.
 EXACT = {p: f"{p}_exact" for p in (*PRICES, "close_open", "high_low")}
 
@@ -107,6 +112,9 @@ def _exact_lines(lines: DataFrame, by_symbol: bool, extra: Sequence[str] = ()) -
     out = lines.select(*cols, *extra).where(F.col("date").isNotNull())
     if by_symbol:
         out = out.where(F.col("symbol").isNotNull())
+        if not lines.isStreaming:
+            tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+            out = out.repartition(tasks, "symbol", "date")
     out = out.withColumns({f"{p}_price": F.col(p).try_cast(PRICE_DECIMAL) for p in PRICES})
     return _with_parts(out)
 
