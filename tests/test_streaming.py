@@ -155,3 +155,10 @@ def test_bars_stream_keeps_highest_revision_across_restarts(spark, tmp_path):
     assert rows[d].revision == 1 and rows[d].close == 1.5
     assert rows[d + datetime.timedelta(days=1)].close is None
     assert len(rows) == 2
+
+
+def test_streamed_lines_meet_by_symbol_and_date_before_they_are_summed(spark, tmp_path):
+    _land(spark, str(tmp_path), _rows()[0], "part1.parquet")
+    totals = SQ.stream_totals(SQ.landing_stream(spark, str(tmp_path), "*.parquet"), by_symbol=True)
+    plan = totals._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression [symbol")

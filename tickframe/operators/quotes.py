@@ -4,7 +4,8 @@ Lines are summed by date alone in a partial and a final aggregate. By symbol and
 date they hardly combine before the shuffle, so each line goes to the task of
 its symbol and date, and there are as many tasks as the lines need: memory
 stays the same as tables grow, and a symbol with many lines (an index tracker
-sending snapshot bars from every feed) is spread by its dates.
+sending snapshot bars from every feed) is spread by its dates. Lines of a stream
+go the same way, to the tasks that keep its totals.
 Prices are summed as exact decimals, large ones apart; the daily means are rounded half-even to
 10 places and the spreads are taken on those rounded decimals, so labels and
 distances downstream compare exact values rather than doubles.
@@ -112,7 +113,9 @@ def _exact_lines(lines: DataFrame, by_symbol: bool, extra: Sequence[str] = ()) -
     out = lines.select(*cols, *extra).where(F.col("date").isNotNull())
     if by_symbol:
         out = out.where(F.col("symbol").isNotNull())
-        if not lines.isStreaming:
+        if lines.isStreaming:  # a stream can't be counted, and its state fixes the number of tasks
+            out = out.repartition("symbol", "date")
+        else:
             tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
             out = out.repartition(tasks, "symbol", "date")
     out = out.withColumns({f"{p}_price": F.col(p).try_cast(PRICE_DECIMAL) for p in PRICES})
