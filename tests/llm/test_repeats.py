@@ -5,8 +5,8 @@ import random
 
 import numpy as np
 import pytest
-from tickframe.llm.passages import anchors, prefix_hashes
-from tickframe.llm.phrases import phrase_report, word_hashes
+from tickframe.llm.passages import anchors, prefix_hashes, whole_texts
+from tickframe.llm.phrases import phrase_report, recurring_runs, word_hashes
 from tickframe.llm.substrings import repeat_report
 
 SCHEMA = "doc_id long, text string, spans string, mark int, id int"
@@ -76,6 +76,15 @@ def test_common_phrase_among_very_many_words(spark):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(70_000 + n, 13) for n in range(3)]
 
 
+def test_runs_that_share_only_few_words_are_not_kept(spark, tmp_path):
+    # Made-up texts: one of thirteen words that two share, and four words that all share between words of their own.
+    common = min((f"a{i} b c d" for i in range(20_000)), key=lambda t: anchors(prefix_hashes(word_hashes(t.encode())), 4)[0])
+    own = lambda n, side: " ".join(f"{n * 18 + k:x}{side}" for k in range(9))
+    rows = [(n, f"{own(n, 'x')} {common} {own(n, 'y')}") for n in range(50)] + [(50, f"{own(7, 'x')} {common} other")]
+    texts = whole_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert sorted(r.id for r in recurring_runs(texts, str(tmp_path)).collect()) == [7, 50]
+
+
 def test_different_bytes_with_equal_hashes_stay(spark):
     # Made-up texts whose polynomial hashes agree as a whole, though their first 24 bytes differ.
     rest = " ".join(str(i * i + 3) for i in range(100))[:176]

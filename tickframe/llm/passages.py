@@ -68,8 +68,31 @@ def anchors(prefix: np.ndarray, gram: int) -> np.ndarray:
     return mixed(span_hashes(prefix, slice(0, n), slice(gram, gram + n)))
 
 
-def anchor_runs(units: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows with one anchor: (anchor, hash of the run's text, first window, windows, anchor occurs again)."""
+def short_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """32-bit hashes of the spans between two positions."""
+    return (mixed(span_hashes(prefix, start, end)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def anchor_sides(prefix: np.ndarray, grams: np.ndarray, first: np.ndarray, end: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, a hash of its anchor with half a window's rest before it, and one with as much after it.
+
+    Of two equal windows, one half or the other is within both runs, unless an
+    anchor occurs again in its run. A half that a run does not hold is
+    replaced by the run's whole text, which only equal runs share.
+    """
+    half = (width - gram + 1) // 2
+    near = grams[first[:, None] + np.arange(width - gram + 1)]
+    place = first + near.argmin(axis=1)
+    before, after = place - half >= first, place + gram + half <= end
+    return (short_hashes(prefix, np.where(before, place - half, first), np.where(before, place + gram, end)),
+            short_hashes(prefix, np.where(after, place, first), np.where(after, place + gram + half, end)))
+
+
+def anchor_runs(units: np.ndarray, width: int, gram: int, sides: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one anchor: (anchor, hash of the run's text, first window, windows, anchor occurs again).
+
+    With `sides`, the two hashes of `anchor_sides` follow.
+    """
     for at in range(0, max(len(units) - width + 1, 0), BLOCK):
         part = units[at : at + BLOCK + width - 1]
         prefix = prefix_hashes(part)
@@ -81,29 +104,31 @@ def anchor_runs(units: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.n
         # A run that goes on past the place of its anchor holds the anchor again, and may hold equal windows.
         past = np.append((grams[: len(low) - 1] == low[:-1]) & (low[1:] == low[:-1]), False)
         again = np.add.reduceat(past, first, dtype=np.int64) > 0
-        yield low[first], mixed(span_hashes(prefix, first, end)) + end.astype(np.uint64) - first.astype(np.uint64), first + at, count, again
+        beside = anchor_sides(prefix, grams, first, end, width, gram) if sides else ()
+        yield low[first], mixed(span_hashes(prefix, first, end)) + end.astype(np.uint64) - first.astype(np.uint64), first + at, count, again, *beside
 
 
 RUNS = "anchor long, body {}, id long, mark long, start int, count int, again boolean"
 
 
 def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int, gram: int,
-              cut: Callable[[bytes], Callable[[int, int], bytes]] | None = None) -> DataFrame:
+              cut: Callable[[bytes], Callable[[int, int], bytes]] | None = None, sides: bool = False) -> DataFrame:
     """Runs of all texts (id, mark, data), by numeric `units` of a text.
 
     With `cut`, `body` is a 128-bit BLAKE2b digest of the run's text, on which no two texts are known to agree.
+    With `sides`, the hashes `before` and `after` of `anchor_sides` follow.
     """
     ship_package(texts.sparkSession)
 
     def run(batches):
         import pyarrow as pa
 
-        names = ["anchor", "body", "id", "mark", "start", "count", "again"]
+        names = ["anchor", "body", "id", "mark", "start", "count", "again", *(["before", "after"] if sides else [])]
 
         def batch(held):
             cols = [np.concatenate(c) for c in zip(*held)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                cols[0].view(np.int64), cols[1] if cut else cols[1].view(np.int64), cols[5], cols[6], cols[2].astype(np.int32), cols[3].astype(np.int32), cols[4])], names)
+                cols[0].view(np.int64), cols[1] if cut else cols[1].view(np.int64), cols[-2], cols[-1], cols[2].astype(np.int32), cols[3].astype(np.int32), *cols[4:-2])], names)
 
         held, size = [], 0
         for b in batches:
@@ -111,7 +136,7 @@ def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int
                 doc, mark = b.column(0)[i].as_py(), b.column(1)[i].as_py()
                 data = b.column(2)[i].as_py()
                 piece = cut(data) if cut else None
-                for runs in anchor_runs(units(data), width, gram):
+                for runs in anchor_runs(units(data), width, gram, sides):
                     n = len(runs[0])
                     if cut:
                         ends = (runs[2] + runs[3] + width - 1).tolist()
@@ -125,7 +150,8 @@ def text_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], width: int
         if held:
             yield batch(held)
 
-    return texts.select("id", "mark", "data").mapInArrow(run, RUNS.format("binary" if cut else "long"))
+    return texts.select("id", "mark", "data").mapInArrow(
+        run, RUNS.format("binary" if cut else "long") + (", before int, after int" if sides else ""))
 
 
 def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
